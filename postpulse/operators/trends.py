@@ -142,3 +142,14 @@ def late_arrival_profile(posts: DataFrame, late_hours: float = 24.0) -> DataFram
         F.count(F.when(F.col("lag_hours") > late_hours, 1)).alias("late_posts"),
         F.max("lag_hours").alias("max_lag_hours"),
     )
+
+
+def attach_metadata(predictions: DataFrame, posts: DataFrame) -> DataFrame:
+    """Predictions joined to post metadata on tweet_id.
+
+    An inner equi-join: an id with m predictions and n posts gives m x n
+    rows. Spark picks the strategy from sizes; adaptive execution splits
+    skewed join partitions.
+    """
+    meta = posts.select("tweet_id", "created_at", "location", "hashtags", "retweet_count", "lang")
+    return predictions.select("tweet_id", "sentiment", "label", "prediction").join(meta, "tweet_id")
