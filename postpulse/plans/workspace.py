@@ -3,23 +3,33 @@
 Jobs that store intermediate tables, predictions or models write them under
 the folder the cluster names in ``spark.checkpoint.dir``, which must be
 shared storage visible to every executor. The folder is read from the
-session; this library never picks a machine-local one.
+session; on a cluster this library never picks a machine-local one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error when none is configured."""
+    """The session's checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    When neither is set and the session runs in local mode (one machine, so
+    local disk is the shared storage), a fresh folder is made and registered
+    as the checkpoint folder; on a cluster an unset folder is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postpulse-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder before running jobs "
