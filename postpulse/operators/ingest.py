@@ -47,11 +47,11 @@ EMPTY_TEXT = "empty_text"
 
 
 def n_fields() -> Column:
-    """Number of leading non-NULL positions of a raw record."""
+    """Number of fields of a record of 15 or more fields: 15 plus the present positions after it."""
     out = F.lit(len(RAW_FIELDS))
-    for i, name in reversed(list(enumerate(RAW_FIELDS))):
-        out = F.when(F.col(name).isNull(), F.lit(i)).otherwise(out)
-    return out
+    for i in range(len(RAW_FIELDS) - 1, 14, -1):
+        out = F.when(F.col(RAW_FIELDS[i]).isNull(), F.lit(i)).otherwise(out)
+    return F.when(F.col(RAW_FIELDS[14]).isNotNull(), out)
 
 
 def drop_short_records(raw: DataFrame) -> DataFrame:
