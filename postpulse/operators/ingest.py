@@ -96,15 +96,36 @@ def reject_reason(langs: Sequence[str] = TARGET_LANGUAGES) -> Column:
     )
 
 
+def with_clean_text(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``text_clean``, computed once per row.
+
+    The cleaned text comes out of a one-row ``inline``: the optimizer never
+    pushes a predicate on a generated column below the generator, so the
+    regex chain runs once per record rather than once in a filter and again
+    in the projection.
+    """
+    return df.select("*", F.inline(F.array(F.struct(clean_text(text).alias("text_clean")))))
+
+
+def keeps_fields(langs: Sequence[str] = TARGET_LANGUAGES) -> Column:
+    """The cheap half of validation: target language and a plain numeric id."""
+    return F.col("language").isin(list(langs)) & is_plain_id("tweetid")
+
+
 def classify_records(raw: DataFrame, langs: Sequence[str] = TARGET_LANGUAGES) -> DataFrame:
-    """Raw records with their post columns, ``text_clean`` and ``reason``.
+    """Raw records with their ``text_clean`` and first reject ``reason``.
 
     The text of a record of 15+ fields is never NULL, so ``text_clean`` is
     NULL only for short records.
     """
-    return raw.withColumn("text_clean", clean_text("text")).withColumn(
-        "reason", reject_reason(langs)
-    )
+    return with_clean_text(raw).withColumn("reason", reject_reason(langs))
+
+
+def _kept(raw: DataFrame, langs: Sequence[str]) -> DataFrame:
+    """Kept records with ``text_clean``: field checks first, so they reach the
+    scan and the text is cleaned only for records that pass them."""
+    cleaned = with_clean_text(raw.filter(keeps_fields(langs)))
+    return cleaned.filter(F.coalesce(F.col("text_clean") != "", F.lit(True)))
 
 
 def _post_projection(extra: Sequence[str]) -> list[Column]:
@@ -131,8 +152,7 @@ def clean_posts(
     Repeated records and repeated ids all stay; deduplication is a separate,
     explicit step (see ``latest_posts``).
     """
-    classified = classify_records(raw, langs)
-    return classified.filter(F.col("reason").isNull()).select(*_post_projection(keep))
+    return _kept(raw, langs).select(*_post_projection(keep))
 
 
 def rejected_records(raw: DataFrame, langs: Sequence[str] = TARGET_LANGUAGES) -> DataFrame:
@@ -219,5 +239,4 @@ def latest_posts(candidates: DataFrame, key: str = "tweet_id") -> DataFrame:
 
 def upsert_candidates(raw: DataFrame, langs: Sequence[str] = TARGET_LANGUAGES) -> DataFrame:
     """Kept posts with ``scraped_at`` (the record's extractedts) and record identity."""
-    classified = classify_records(raw, langs).filter(F.col("reason").isNull())
-    return classified.select(*_post_projection(RECORD_KEY), F.col("extractedts").alias("scraped_at"))
+    return _kept(raw, langs).select(*_post_projection(RECORD_KEY), F.col("extractedts").alias("scraped_at"))

@@ -95,7 +95,7 @@ def read_raw_posts(
         df = _number_records(df)
     else:
         df = df.withColumn("line_no", F.lit(None).cast("long"))
-    return df.select("source_file", "line_no", *cols)
+    return spread(df.select("source_file", "line_no", *cols))
 
 
 def _number_records(df: DataFrame) -> DataFrame:
@@ -113,6 +113,20 @@ def _number_records(df: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when they arrive in fewer splits than that.
+
+    Cleaning and labelling are CPU-bound and run where the rows are read; one
+    large gzip archive, or a table stored as one row group, would otherwise
+    keep all that work in a single task. Inputs that already have enough
+    splits are left as they are, so large lakes add no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     """Read already parsed raw records stored as Parquet (the raw record shape)."""
     return spark.read.parquet(path)

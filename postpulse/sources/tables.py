@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.sources.raw import archives_only
+from postpulse.sources.raw import archives_only, spread
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,7 +18,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def raw_records(spark: SparkSession, root: str) -> DataFrame:
     """Raw records of the '.gzip' archives, the input every ingest job reads."""
-    return archives_only(table(spark, root, "raw_posts"))
+    return spread(archives_only(table(spark, root, "raw_posts")))
 
 
 def all_raw_records(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_ingest_is_one_narrow_jvm_stage(spark, sf001):
+def test_ingest_is_narrow_and_cleans_once(spark, sf001):
     plan = _plan(ingest.ingest_posts(spark, sf001))
-    assert "Exchange" not in plan
+    # At most the round-robin spread of a single-split input; no keyed shuffle.
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    assert plan.count("http[^") == 1
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
 
