@@ -22,7 +22,7 @@ def extract_hashtags(spark: SparkSession, root: str) -> DataFrame:
 
 # Every comma-separated piece of every kept post's tag list, lower-cased and trimmed.
 TAG_PIECES_SQL = f"""
-SELECT source_file, line_no, sentiment, date, i::INTEGER AS piece, trim(lower(parts[i]), ' ') AS value
+SELECT source_file, line_no, sentiment, date, country, i::INTEGER AS piece, trim(lower(parts[i]), ' ') AS value
 FROM (SELECT *, string_split(regexp_replace(hashtags,
         '\\{{text:|''text'':|''indices'':|[{{\\[\\]}}'']|[0-9]+|:', ' ', 'g'), ',') AS parts
       FROM ({LABELLED_RECORDS_SQL}) WHERE hashtags IS NOT NULL) p,
@@ -30,7 +30,7 @@ FROM (SELECT *, string_split(regexp_replace(hashtags,
 """
 
 TAGS_SQL = f"""
-SELECT source_file, line_no, sentiment, date, piece, value AS tag FROM ({TAG_PIECES_SQL})
+SELECT source_file, line_no, sentiment, date, country, piece, value AS tag FROM ({TAG_PIECES_SQL})
 WHERE length(value) >= 3 AND value NOT IN ('text', 'indices')
 """
 
@@ -131,3 +131,25 @@ SELECT date, position, tag, occurrences FROM (
     tag, occurrences::BIGINT AS occurrences FROM counts)
 WHERE position <= 3
 """
+
+
+def hashtag_country_share(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Occurrences of each top-``k`` tag per known country, and the country's share of the tag."""
+    tags = ops.extract_hashtags(labelled_records(spark, root), [*_KEY, "country"])
+    top = ops.restrict_to_top(tags, ops.top_hashtags(ops.hashtag_counts(tags), k))
+    counts = top.filter(F.col("country") != "Other").groupBy("tag", "country").agg(
+        F.count(F.lit(1)).alias("occurrences")
+    )
+    totals = counts.groupBy("tag").agg(F.sum("occurrences").alias("_all"))
+    return counts.join(totals, "tag").select(
+        "tag", "country", "occurrences", (F.col("occurrences") / F.col("_all")).alias("share")
+    )
+
+
+HASHTAG_COUNTRY_SHARE_SQL = f"""
+WITH t AS (SELECT tag, country FROM ({TAGS_SQL})
+           WHERE tag IN (SELECT tag FROM ({TOP_HASHTAGS_SQL})) AND country <> 'Other')
+SELECT tag, country, count(*)::BIGINT AS occurrences,
+  count(*) / sum(count(*)) OVER (PARTITION BY tag) AS share
+FROM t GROUP BY tag, country
+"""

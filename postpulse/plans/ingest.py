@@ -64,7 +64,7 @@ FROM (SELECT *, {CLEAN_TEXT_SQL_EXPR} AS text_clean
 
 # The clean posts table, with each post's record identity.
 CLEAN_RECORDS_SQL = f"""
-SELECT source_file, line_no, extractedts, favorite_count,
+SELECT source_file, line_no, extractedts, favorite_count, userid, username,
   try_cast(tweetid AS BIGINT) AS tweet_id, text, tweetcreatedts AS created_at, location, hashtags,
   {count_sql('retweetcount')} AS retweet_count, {count_sql('followers')} AS user_followers,
   language AS lang, text_clean

@@ -236,3 +236,41 @@ def trend_reports(spark: SparkSession, root: str, out: str | None = None) -> Dat
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def author_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per author account: posts, reposts received and share of all clean posts.
+
+    One news-wire account can hold a large share of an archive; the grouped
+    counts are combined map-side, so that account costs one row per task in
+    the shuffle.
+    """
+    posts = labelled_records(spark, root, extra=("userid", "username"))
+    per_author = posts.groupBy("userid").agg(
+        F.max("username").alias("username"),
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("retweet_count").cast("long").alias("interactions"),
+    )
+    total = posts.agg(F.count(F.lit(1)).alias("_all")).withColumn("_k", F.lit(1))
+    return (
+        per_author.withColumn("_k", F.lit(1))
+        .join(F.broadcast(total), "_k")
+        .select("userid", "username", "posts", "interactions", (F.col("posts") / F.col("_all")).alias("share"))
+    )
+
+
+AUTHOR_ACTIVITY_SQL = f"""
+SELECT userid, max(username) AS username, count(*)::BIGINT AS posts, sum(retweet_count)::BIGINT AS interactions,
+  count(*) / sum(count(*)) OVER () AS share
+FROM ({LABELLED_RECORDS_SQL}) GROUP BY userid
+"""
+
+
+def language_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per day and language, NULL date as its own group."""
+    return labelled_records(spark, root).groupBy("date", "lang").agg(F.count(F.lit(1)).alias("posts"))
+
+
+LANGUAGE_DAILY_VOLUME_SQL = f"""
+SELECT date, lang, count(*)::BIGINT AS posts FROM ({LABELLED_RECORDS_SQL}) GROUP BY date, lang
+"""

@@ -56,6 +56,9 @@ CASES = [
     (trends.chronological_daily_series, trends.CHRONOLOGICAL_DAILY_SERIES_SQL),
     (trends.daily_like_spikes, trends.DAILY_LIKE_SPIKES_SQL),
     (trends.late_arrival_profile, trends.LATE_ARRIVAL_PROFILE_SQL),
+    (trends.author_activity, trends.AUTHOR_ACTIVITY_SQL),
+    (trends.language_daily_volume, trends.LANGUAGE_DAILY_VOLUME_SQL),
+    (hashtags.hashtag_country_share, hashtags.HASHTAG_COUNTRY_SHARE_SQL),
     (hashtags.extract_hashtags, hashtags.EXTRACT_HASHTAGS_SQL),
     (hashtags.filter_hashtags, hashtags.FILTER_HASHTAGS_SQL),
     (hashtags.display_hashtag, hashtags.DISPLAY_HASHTAG_SQL),
