@@ -80,15 +80,41 @@ def restrict_to_top(tags: DataFrame, top: DataFrame) -> DataFrame:
     return tags.join(F.broadcast(top.select("tag")), "tag", "left_semi")
 
 
-def top_tags_per_day(tags: DataFrame, days: DataFrame, k: int = 3) -> DataFrame:
-    """For each date in ``days``: its ``k`` most used tags, ties by tag.
+def tag_array(column: str = "hashtags") -> Column:
+    """The post's tags as an array, same rules as ``extract_hashtags``."""
+    parts = F.split(F.regexp_replace(F.col(column), TAG_NOISE, " "), ",", -1)
+    return F.filter(F.transform(parts, lambda p: F.trim(F.lower(p))), lambda t: is_tag(t))
+
+
+def day_tag_activity(posts: DataFrame, value: str = "retweet_count") -> DataFrame:
+    """Per (date, tag): tag occurrences, and ``value`` summed over posts at their first tag.
 
-    ``days`` is a small set (spike days) and is broadcast; the per-day counts
-    are aggregated before ranking, so the ranking window sees one row per
-    (day, tag).
+    Posts without tags form a NULL-tag row, so summing ``interactions`` over
+    a day's rows gives the day's total exactly once per post. One pass over
+    the posts yields both daily totals and per-day tag counts.
     """
-    on_days = tags.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
-    counts = on_days.groupBy("date", "tag").agg(F.count(F.lit(1)).alias("occurrences"))
+    exploded = posts.select("date", value, F.posexplode_outer(tag_array()).alias("_pos", "tag"))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    return exploded.groupBy("date", "tag").agg(
+        F.count("tag").alias("occurrences"),
+        F.sum(F.when(first, F.col(value)).otherwise(0)).cast("long").alias("interactions"),
+    )
+
+
+def rank_tags_per_day(counts: DataFrame, days: DataFrame, k: int = 3) -> DataFrame:
+    """For each date in ``days``: its ``k`` most used tags from per-(date, tag) counts, ties by tag.
+
+    ``days`` is a small set (spike days) and is broadcast; the ranking window
+    sees one row per (day, tag).
+    """
+    on_days = counts.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
     w = Window.partitionBy("date").orderBy(F.desc("occurrences"), F.asc("tag"))
-    ranked = counts.withColumn("position", F.row_number().over(w).cast("int"))
+    ranked = on_days.withColumn("position", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("position") <= k).select("date", "position", "tag", "occurrences")
+
+
+def top_tags_per_day(tags: DataFrame, days: DataFrame, k: int = 3) -> DataFrame:
+    """For each date in ``days``: its ``k`` most used tags of tag occurrence rows."""
+    on_days = tags.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
+    counts = on_days.groupBy("date", "tag").agg(F.count(F.lit(1)).alias("occurrences"))
+    return rank_tags_per_day(counts, days, k)

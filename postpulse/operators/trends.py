@@ -98,15 +98,11 @@ def spike_threshold(daily: DataFrame, value: str = "interactions", sigmas: float
 def detect_spikes(daily: DataFrame, value: str = "interactions", sigmas: float = 2.0) -> DataFrame:
     """Groups whose value is strictly above the threshold; none when it is NULL.
 
-    The one-row threshold is broadcast and joined on a constant key.
+    The threshold is a scalar subquery: computed once over the daily rows
+    and compared as a constant, with no join.
     """
-    stats = spike_threshold(daily, value, sigmas).select(F.lit(1).alias("_k"), "threshold")
-    return (
-        daily.withColumn("_k", F.lit(1))
-        .join(F.broadcast(stats), "_k")
-        .filter(F.col(value) > F.col("threshold"))
-        .select(*daily.columns)
-    )
+    threshold = spike_threshold(daily, value, sigmas).select("threshold").scalar()
+    return daily.filter(F.col(value) > threshold)
 
 
 def top_spikes(spikes: DataFrame, k: int = 3, value: str = "interactions") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import hashtags as ops
 from postpulse.operators import trends as T
 from postpulse.plans.labels import LABELLED_RECORDS_SQL, labelled_records
+from postpulse.plans.workspace import materialize
 
 _KEY = ["source_file", "line_no"]
 
@@ -113,11 +114,17 @@ FROM ({TAGS_SQL}) WHERE tag IN (SELECT tag FROM ({TOP_HASHTAGS_SQL})) GROUP BY d
 
 
 def spike_day_top_hashtags(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """The ``k`` most used tags on each non-NULL repost spike day."""
-    posts = labelled_records(spark, root)
-    spikes = T.detect_spikes(T.daily_totals(posts)).filter(F.col("date").isNotNull())
-    tags = ops.extract_hashtags(posts, [*_KEY, "date"])
-    return ops.top_tags_per_day(tags, spikes, k)
+    """The ``k`` most used tags on each non-NULL repost spike day.
+
+    One pass over the posts builds the per-(day, tag) activity table, which
+    is small (days x tags); it is written once under the checkpoint folder,
+    and the daily totals, the spike threshold and the per-day ranking all
+    read it.
+    """
+    activity = materialize(ops.day_tag_activity(labelled_records(spark, root)), "day_tag_activity")
+    daily = activity.groupBy("date").agg(F.sum("interactions").alias("interactions"))
+    spikes = T.detect_spikes(daily).filter(F.col("date").isNotNull())
+    return ops.rank_tags_per_day(activity.filter(F.col("tag").isNotNull()), spikes, k)
 
 
 SPIKE_DAY_TOP_HASHTAGS_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import storage as ops
 from postpulse.plans.ingest import CLEAN_ROOT, RAW_ROOT
-from postpulse.sources.files import list_files
+from postpulse.sources.files import list_files, qualify
 from postpulse.sources.tables import source_files
 
 RAW_SUFFIXES = (".gzip", ".gz")
@@ -71,5 +71,6 @@ def audit_paths(
     Spark's file listing does not show empty files or names starting with
     '_' or '.', so those are not counted here.
     """
+    raw_root, processed_root = qualify(spark, raw_root), qualify(spark, processed_root)
     listing = list_files(spark, raw_root).unionByName(list_files(spark, processed_root))
     return ops.storage_comparison(listing, raw_root, raw_suffixes, processed_root)

@@ -193,25 +193,30 @@ WHERE date IS NOT NULL AND lag IS NOT NULL GROUP BY date
 
 
 def trend_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the four trend reports and return their row counts.
+    """Write the four trend reports of a lake and return their row counts."""
+    from postpulse.plans.workspace import job_dir
+
+    return write_trend_reports(spark, labelled_records(spark, root), out or job_dir(spark, "trend_reports"))
+
+
+def write_trend_reports(spark: SparkSession, labelled: DataFrame, out: str) -> DataFrame:
+    """Write the four trend reports of labelled posts under ``out``; return their row counts.
 
     Daily sentiment (pivoted), sentiment by known country (ranked), top-ten
-    hashtags by sentiment, and repost spike days, each a Parquet table under
-    ``out`` (a fresh job folder by default). The labelled posts are stored
-    once and every report reads that table, so cleaning and labelling run
-    once for all four.
+    hashtags by sentiment, and repost spike days, each a Parquet table. The
+    labelled posts (``sentiment``, ``country``, ``date``, ``hashtags``,
+    ``retweet_count``) are stored once and every report reads that table, so
+    cleaning and labelling run once for all four.
     """
     from postpulse.operators import hashtags as H
-    from postpulse.plans.workspace import job_dir
 
-    out = out or job_dir(spark, "trend_reports")
     base_path = f"{out}/_labelled"
-    labelled_records(spark, root).select(
-        "source_file", "line_no", "tweet_id", "sentiment", "country", "date", "hashtags", "retweet_count"
-    ).write.mode("overwrite").parquet(base_path)
+    labelled.select("sentiment", "country", "date", "hashtags", "retweet_count").write.mode(
+        "overwrite"
+    ).parquet(base_path)
     posts = spark.read.parquet(base_path)
 
-    tags = H.extract_hashtags(posts, ["source_file", "line_no", "sentiment"])
+    tags = H.extract_hashtags(posts, ["sentiment"])
     top = H.top_hashtags(H.hashtag_counts(tags))
     reports = {
         "daily_sentiment": ops.sentiment_pivot(posts, ["date"]),
@@ -243,24 +248,19 @@ def author_activity(spark: SparkSession, root: str) -> DataFrame:
 
     One news-wire account can hold a large share of an archive; the grouped
     counts are combined map-side, so that account costs one row per task in
-    the shuffle.
+    the shuffle. The total is a scalar subquery over the per-author table.
     """
-    posts = labelled_records(spark, root, extra=("userid", "username"))
+    posts = labelled_records(spark, root, extra=("userid",))
     per_author = posts.groupBy("userid").agg(
-        F.max("username").alias("username"),
         F.count(F.lit(1)).alias("posts"),
         F.sum("retweet_count").cast("long").alias("interactions"),
     )
-    total = posts.agg(F.count(F.lit(1)).alias("_all")).withColumn("_k", F.lit(1))
-    return (
-        per_author.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .select("userid", "username", "posts", "interactions", (F.col("posts") / F.col("_all")).alias("share"))
-    )
+    total = per_author.agg(F.sum("posts")).scalar()
+    return per_author.withColumn("share", F.col("posts") / total)
 
 
 AUTHOR_ACTIVITY_SQL = f"""
-SELECT userid, max(username) AS username, count(*)::BIGINT AS posts, sum(retweet_count)::BIGINT AS interactions,
+SELECT userid, count(*)::BIGINT AS posts, sum(retweet_count)::BIGINT AS interactions,
   count(*) / sum(count(*)) OVER () AS share
 FROM ({LABELLED_RECORDS_SQL}) GROUP BY userid
 """

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,3 +49,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/postpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh job folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the input only once
+    (an eager checkpoint of an uncached frame computes it twice).
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

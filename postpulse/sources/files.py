@@ -33,6 +33,14 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of ``path`` (scheme and authority), as listings report it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
 def under_root(listing: DataFrame, root: str) -> DataFrame:
     """Listing rows whose path starts with ``root``."""
     return listing.filter(F.col("path").startswith(root))
