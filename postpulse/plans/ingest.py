@@ -393,9 +393,17 @@ FROM raw_posts WHERE suffix(source_file, '.gzip') GROUP BY {_ALL_FIELDS_SQL}
 
 
 def upsert_latest_posts(spark: SparkSession, root: str) -> DataFrame:
-    """The clean table with one row per post id: its most recently scraped version."""
-    latest = ops.latest_posts(ops.upsert_candidates(raw_records(spark, root)))
-    return latest.select(*ops.POST_COLUMNS, "scraped_at")
+    """The clean table with one row per post id: its most recently scraped version.
+
+    Merged into a stored table in two rounds, the first archive's posts and
+    then all posts, so the result also shows that merging versions a table
+    already holds changes nothing.
+    """
+    cands = ops.upsert_candidates(raw_records(spark, root))
+    table = job_dir(spark, "latest_posts")
+    first_file = cands.agg(F.min("source_file")).scalar()
+    upsert_into(spark, table, cands.filter(F.col("source_file") == first_file))
+    return upsert_into(spark, table, cands).select(*ops.POST_COLUMNS, "scraped_at")
 
 
 def merge_latest(existing: DataFrame, updates: DataFrame) -> DataFrame:
@@ -403,6 +411,27 @@ def merge_latest(existing: DataFrame, updates: DataFrame) -> DataFrame:
     return ops.latest_posts(existing.unionByName(updates, allowMissingColumns=True))
 
 
+def upsert_into(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the latest-version table at ``table`` by tweet_id.
+
+    Older versions are replaced and new ids inserted; merging the same
+    versions again leaves the table unchanged. The merged table is written
+    to a fresh folder first, so the table being read is never overwritten
+    while it is read.
+    """
+    from postpulse.plans.workspace import materialize
+
+    exists = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = exists.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(exists):
+        merged = merge_latest(spark.read.parquet(table), updates)
+    else:
+        merged = ops.latest_posts(updates)
+    staged = materialize(merged, "latest_posts_merge")
+    staged.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 UPSERT_LATEST_POSTS_SQL = f"""
 SELECT tweet_id, text, created_at, location, hashtags, retweet_count, user_followers, lang, text_clean,
   extractedts AS scraped_at

@@ -38,14 +38,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` use the configured folder; returns it."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/postpulse/{name}-{uuid.uuid4().hex[:12]}"

@@ -21,11 +21,6 @@ def raw_records(spark: SparkSession, root: str) -> DataFrame:
     return spread(archives_only(table(spark, root, "raw_posts")))
 
 
-def all_raw_records(spark: SparkSession, root: str) -> DataFrame:
-    """Raw records of every listed file, whatever its suffix."""
-    return table(spark, root, "raw_posts")
-
-
 def source_files(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "source_files")
 
