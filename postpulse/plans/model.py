@@ -175,3 +175,20 @@ def score_all_posts(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "scored_posts")
     train_and_store(spark, training_rows(spark, root), out)
     return score_posts(spark, training_rows(spark, root), f"{out}/model", f"{out}/scored")
+
+
+def daily_predicted_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per day and model-predicted sentiment, over every clean post.
+
+    Trains and stores the model as the training job does, reloads it, and
+    scores all posts, so the daily report reflects the classifier rather
+    than the keyword rule it learned from.
+    """
+    out = job_dir(spark, "predicted_trends")
+    train_and_store(spark, training_rows(spark, root), out)
+    model = ops.load_model(f"{out}/model")
+    posts = drop_null_text(labelled_records(spark, root))
+    scored = ops.predict_names(model, posts, ("date",))
+    return scored.groupBy("date", F.col("predicted_sentiment").alias("sentiment")).agg(
+        F.count(F.lit(1)).alias("posts")
+    )

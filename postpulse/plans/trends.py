@@ -274,3 +274,38 @@ def language_daily_volume(spark: SparkSession, root: str) -> DataFrame:
 LANGUAGE_DAILY_VOLUME_SQL = f"""
 SELECT date, lang, count(*)::BIGINT AS posts FROM ({LABELLED_RECORDS_SQL}) GROUP BY date, lang
 """
+
+
+def late_archive_report(spark: SparkSession, root: str, late_hours: float = 24.0) -> DataFrame:
+    """Per archive: kept posts, and those posted more than ``late_hours`` before it arrived.
+
+    Arrival is the archive's modification time in the storage listing. The
+    listing has one row per file; the per-file counts are aggregated before
+    the join, so only one row per archive crosses it.
+    """
+    from postpulse.functions.text import clock_seconds
+    from postpulse.sources.tables import source_files
+
+    posts = labelled_records(spark, root)
+    listing = source_files(spark, root).select(
+        F.col("path").alias("source_file"),
+        clock_seconds(F.date_format("modified_at", "yyyy-MM-dd HH:mm:ss")).alias("_arrived"),
+    )
+    per_file = posts.select("source_file", clock_seconds("created_at").alias("_posted"))
+    joined = per_file.join(listing, "source_file", "left")
+    late = (F.col("_arrived") - F.col("_posted")) / 3600.0 > late_hours
+    return joined.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(late, 1)).alias("late_posts"),
+    ).withColumn("late_share", F.col("late_posts") / F.col("posts"))
+
+
+LATE_ARCHIVE_REPORT_SQL = f"""
+SELECT p.source_file, count(*)::BIGINT AS posts,
+  count(*) FILTER (WHERE (epoch(date_trunc('second', f.modified_at)) - {_clock_sql('p.created_at')}) / 3600.0 > 24)::BIGINT
+    AS late_posts,
+  count(*) FILTER (WHERE (epoch(date_trunc('second', f.modified_at)) - {_clock_sql('p.created_at')}) / 3600.0 > 24)
+    / count(*) AS late_share
+FROM ({LABELLED_RECORDS_SQL}) p LEFT JOIN source_files f ON f.path = p.source_file
+GROUP BY p.source_file
+"""

@@ -86,3 +86,9 @@ def test_training_job_stores_predictions(spark, sf001, tmp_path):
     assert 0 <= metrics["weighted_f1"] <= 1
     scored = plans.score_posts(spark, plans.training_rows(spark, sf001), f"{out}/model", str(tmp_path / "scored"))
     assert scored.count() == plans.training_rows(spark, sf001).count()
+
+
+def test_daily_predicted_sentiment_covers_every_post(spark, sf001, rows):
+    report = plans.daily_predicted_sentiment(spark, sf001)
+    assert report.agg(F.sum("posts")).collect()[0][0] == rows.count()
+    assert {r[0] for r in report.select("sentiment").distinct().collect()} <= {"positive", "negative", "neutral"}
