@@ -70,14 +70,20 @@ def label_sentiment_whole_words(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# A term made of letters and digits only is a whole word exactly when it occurs,
+# space-padded, in the text with every other character turned into a space;
+# other terms fall back to a regex with the same boundaries.
 LABEL_SENTIMENT_WHOLE_WORDS_SQL = f"""
 SELECT source_file, line_no, tweet_id,
   coalesce((SELECT r.label FROM keyword_rules r
             WHERE r.rule_set = 'sentiment'
-              AND regexp_matches(p.text_clean,
-                    '(^|[^\\p{{L}}\\p{{Nd}}])' || regexp_escape(r.term) || '([^\\p{{L}}\\p{{Nd}}]|$)')
+              AND CASE WHEN regexp_full_match(r.term, '[\\p{{L}}\\p{{Nd}}]+')
+                       THEN contains(p.padded, ' ' || r.term || ' ')
+                       ELSE regexp_matches(p.text_clean,
+                         '(^|[^\\p{{L}}\\p{{Nd}}])' || regexp_escape(r.term) || '([^\\p{{L}}\\p{{Nd}}]|$)') END
             ORDER BY r.priority, r.label LIMIT 1), 'neutral') AS sentiment
-FROM ({CLEAN_RECORDS_SQL}) p
+FROM (SELECT *, ' ' || regexp_replace(text_clean, '[^\\p{{L}}\\p{{Nd}}]', ' ', 'g') || ' ' AS padded
+      FROM ({CLEAN_RECORDS_SQL})) p
 """
 
 

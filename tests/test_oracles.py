@@ -36,6 +36,7 @@ CASES = [
     (ingest.collapse_whitespace, ingest.COLLAPSE_WHITESPACE_SQL),
     (ingest.clean_text, ingest.CLEAN_TEXT_SQL),
     (labels.label_sentiment, labels.LABEL_SENTIMENT_SQL),
+    (labels.label_sentiment_whole_words, labels.LABEL_SENTIMENT_WHOLE_WORDS_SQL),
     (labels.normalize_location, labels.NORMALIZE_LOCATION_SQL),
     (labels.known_countries, labels.KNOWN_COUNTRIES_SQL),
     (labels.post_dates, labels.POST_DATES_SQL),
@@ -85,7 +86,3 @@ def test_matches_duckdb(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     assert_matches_sql(job(spark, root), sql, root)
 
-
-def test_whole_word_labels_match_duckdb(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    assert_matches_sql(labels.label_sentiment_whole_words(spark, root), labels.LABEL_SENTIMENT_WHOLE_WORDS_SQL, root)
