@@ -1,6 +1,7 @@
 """Command-line jobs, for ``spark-submit`` or ``python -m postpulse``.
 
-    ingest  RAW_ROOT CLEAN_OUT [--rejects PATH]     archives -> clean posts (+ quarantine)
+    ingest  RAW_ROOT CLEAN_OUT [--rejects PATH] [--partition-by COLS]
+                                                    archives -> clean posts (+ quarantine)
     reports CLEAN_PATH OUT [--rules PATH]           clean posts -> four trend report tables
     train   CLEAN_PATH OUT [--rules PATH] [--fraction F] [--seed S]
                                                     clean posts -> model, held-out predictions, metrics
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("raw_root")
     p.add_argument("clean_out")
     p.add_argument("--rejects")
+    p.add_argument("--partition-by", default="", help="comma-separated columns, e.g. lang")
     p = sub.add_parser("reports")
     p.add_argument("clean_path")
     p.add_argument("out")
@@ -54,7 +56,9 @@ def main(argv: list[str] | None = None) -> None:
         from postpulse.plans.ingest import run_ingest, write_rejects
         from postpulse.sources.raw import read_raw_posts
 
-        run_ingest(spark, read_raw_posts(spark, args.raw_root, with_line_numbers=False), args.clean_out).show()
+        parts = [c for c in args.partition_by.split(",") if c]
+        raw = read_raw_posts(spark, args.raw_root, with_line_numbers=False)
+        run_ingest(spark, raw, args.clean_out, parts).show()
         if args.rejects:
             write_rejects(read_raw_posts(spark, args.raw_root), args.rejects)
     elif args.job == "reports":

@@ -87,18 +87,25 @@ def clean_records(spark: SparkSession, root: str, extra: Sequence[str] = ()) ->
     return ops.clean_posts(raw_records(spark, root), keep=(*ops.RECORD_KEY, *extra))
 
 
-def write_clean_posts(posts: DataFrame, path: str) -> None:
-    """Overwrite the clean posts table at ``path`` as Parquet."""
-    posts.select(*ops.POST_COLUMNS).write.mode("overwrite").parquet(path)
+def write_clean_posts(posts: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Overwrite the clean posts table at ``path`` as Parquet.
+
+    ``partition_by`` (for example ``("lang",)``) lays the table out in one
+    folder per value, so later filters on those columns skip whole folders.
+    """
+    writer = posts.select(*ops.POST_COLUMNS).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
-def run_ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+def run_ingest(spark: SparkSession, raw: DataFrame, out: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Ingest ``raw`` records into ``out`` and report rows per language.
 
     The report is read back from the written table, so the raw archives are
     decoded once.
     """
-    write_clean_posts(ops.clean_posts(raw), out)
+    write_clean_posts(ops.clean_posts(raw), out, partition_by)
     return language_distribution_of(spark.read.parquet(out))
 
 
