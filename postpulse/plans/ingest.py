@@ -406,7 +406,9 @@ def upsert_latest_posts(spark: SparkSession, root: str) -> DataFrame:
     then all posts, so the result also shows that merging versions a table
     already holds changes nothing.
     """
-    cands = ops.upsert_candidates(raw_records(spark, root))
+    from postpulse.plans.workspace import materialize
+
+    cands = materialize(ops.upsert_candidates(raw_records(spark, root)), "latest_candidates")
     table = job_dir(spark, "latest_posts")
     first_file = cands.agg(F.min("source_file")).scalar()
     upsert_into(spark, table, cands.filter(F.col("source_file") == first_file))
@@ -431,11 +433,10 @@ def upsert_into(spark: SparkSession, table: str, updates: DataFrame) -> DataFram
     exists = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
     fs = exists.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(exists):
-        merged = merge_latest(spark.read.parquet(table), updates)
+        merged = materialize(merge_latest(spark.read.parquet(table), updates), "latest_posts_merge")
     else:
         merged = ops.latest_posts(updates)
-    staged = materialize(merged, "latest_posts_merge")
-    staged.write.mode("overwrite").parquet(table)
+    merged.write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
 
