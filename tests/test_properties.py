@@ -25,7 +25,7 @@ TEXTS = st.lists(st.text(ALPHABET, max_size=30) | st.sampled_from(["http://x.y/z
 WS = "[ \t\n\x0b\f\r]"
 
 
-def clean_reference(s: str) -> str:
+def clean_in_python(s: str) -> str:
     s = s.strip(" ").lower()
     s = re.sub(r"http[^ \t\n\x0b\f\r]+", "", s)
     s = re.sub(r"@[A-Za-z0-9_]+", "", s)
@@ -43,11 +43,11 @@ SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[Healt
 
 @SETTINGS
 @given(st.lists(TEXTS, min_size=1, max_size=40))
-def test_clean_text_matches_reference(spark, texts):
-    assert _run(spark, T.clean_text, texts) == [clean_reference(t) for t in texts]
+def test_clean_text_matches_python(spark, texts):
+    assert _run(spark, T.clean_text, texts) == [clean_in_python(t) for t in texts]
 
 
-def id_reference(s):
+def id_in_python(s):
     if s is None or not re.fullmatch(r"[0-9]+", s):
         return None
     v = int(s)
@@ -56,11 +56,11 @@ def id_reference(s):
 
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), st.text(st.sampled_from(list("0123456789+-.e x")), max_size=21)), min_size=1, max_size=40))
-def test_parse_id_matches_reference(spark, ids):
-    assert _run(spark, T.parse_id, ids) == [id_reference(s) for s in ids]
+def test_parse_id_matches_python(spark, ids):
+    assert _run(spark, T.parse_id, ids) == [id_in_python(s) for s in ids]
 
 
-def tags_reference(s):
+def tags_in_python(s):
     if s is None:
         return []
     s = re.sub(r"\{text:|'text':|'indices':|[{\[\]}']|[0-9]+|:", " ", s)
@@ -76,12 +76,12 @@ TAG_LISTS = st.lists(TAG, max_size=4).map(
 
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), TAG_LISTS, st.text(ALPHABET, max_size=20)), min_size=1, max_size=30))
-def test_hashtags_match_reference(spark, lists):
+def test_hashtags_match_python(spark, lists):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lists)], "i int, hashtags string")
     got = {}
     for r in H.extract_hashtags(df, ["i"]).collect():
         got.setdefault(r["i"], []).append((r["piece"], r["tag"]))
     for i, s in enumerate(lists):
-        assert [t for _, t in sorted(got.get(i, []))] == tags_reference(s)
+        assert [t for _, t in sorted(got.get(i, []))] == tags_in_python(s)
     arrays = [r[0] for r in df.orderBy("i").select(H.tag_array()).collect()]
-    assert [a or [] for a in arrays] == [tags_reference(s) for s in lists]
+    assert [a or [] for a in arrays] == [tags_in_python(s) for s in lists]
