@@ -100,13 +100,14 @@ def write_clean_posts(posts: DataFrame, path: str, partition_by: Sequence[str] =
 
 
 def run_ingest(spark: SparkSession, raw: DataFrame, out: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Ingest ``raw`` records into ``out`` and report rows per language.
+    """Ingest ``raw`` records into ``out`` and report rows per language and in total.
 
     The report is read back from the written table, so the raw archives are
-    decoded once.
+    decoded once; the total is the row with ``lang`` NULL.
     """
     write_clean_posts(ops.clean_posts(raw), out, partition_by)
-    return language_distribution_of(spark.read.parquet(out))
+    posts = spark.read.parquet(out)
+    return posts.rollup("lang").agg(F.count(F.lit(1)).alias("posts")).orderBy(F.asc_nulls_last("lang"))
 
 
 def write_rejects(raw: DataFrame, path: str) -> None:
@@ -360,7 +361,10 @@ SELECT lang, count(*)::BIGINT AS posts FROM ({CLEAN_RECORDS_SQL}) GROUP BY lang
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return ops.rejected_records(raw_records(spark, root)).select("source_file", "line_no", "reason")
+    """Write the quarantine table (rejected records, unchanged, with a reason) and read it back."""
+    path = job_dir(spark, "rejects")
+    write_rejects(raw_records(spark, root), path)
+    return spark.read.parquet(path).select("source_file", "line_no", "reason")
 
 
 INGEST_REJECTS_SQL = f"""

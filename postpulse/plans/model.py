@@ -56,8 +56,13 @@ TOKENIZE_SQL = _tokens_sql()
 
 
 def build_vocabulary(spark: SparkSession, root: str, size: int = 1000, min_df: int = 5) -> DataFrame:
+    """The vocabulary table (at most ``size`` rows, stored once); an error when it is empty."""
+    from postpulse.plans.workspace import materialize
+
     tokens = ops.tokenize(training_rows(spark, root), RECORD_KEY)
-    return ops.build_vocabulary(tokens, RECORD_KEY, size, min_df)
+    vocabulary = materialize(ops.build_vocabulary(tokens, RECORD_KEY, size, min_df), "vocabulary")
+    ops.vocabulary_terms(vocabulary.limit(1))
+    return vocabulary
 
 
 BUILD_VOCABULARY_SQL = f"""

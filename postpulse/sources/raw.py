@@ -115,10 +115,12 @@ def spread(df: DataFrame) -> DataFrame:
     keep all that work in a single task. Inputs that already have enough
     splits are left as they are, so large lakes add no shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def archives_only(raw: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
