@@ -18,6 +18,9 @@ WS = r"[ \t\n\x0B\f\r]"
 # Latin-1 Supplement to Latin Extended-B (U+00C0-U+024F) survive cleaning.
 KEPT_SCRIPTS = r"[^a-zA-Z0-9 \t\n\x0B\f\r\x{0400}-\x{04FF}\x{00C0}-\x{024F}]"
 
+# A run of characters that are white space or outside the kept scripts.
+NOT_KEPT_RUN = r"[^a-zA-Z0-9\x{0400}-\x{04FF}\x{00C0}-\x{024F}]+"
+
 URL = r"http[^ \t\n\x0B\f\r]+"
 MENTION = r"@[A-Za-z0-9_]+"
 
@@ -56,9 +59,12 @@ def clean_text(c: Column | str) -> Column:
 
     fold_case, strip_urls, strip_mentions, keep_scripts, collapse_whitespace,
     in that order. The result may start or end with one space and is empty
-    only when nothing but links remained.
+    only when nothing but links remained. The last two steps run as one
+    replacement: every maximal run of white space and characters outside the
+    kept scripts becomes one space, which is what keeping scripts and then
+    collapsing white space gives, with one pass over the text instead of two.
     """
-    return collapse_whitespace(keep_scripts(strip_mentions(strip_urls(fold_case(c)))))
+    return F.regexp_replace(strip_mentions(strip_urls(fold_case(c))), NOT_KEPT_RUN, " ")
 
 
 def drop_invalid_utf8(c: Column | str) -> Column:
