@@ -43,8 +43,26 @@ def is_tag(value: Column, min_length: int = MIN_TAG_LENGTH) -> Column:
     return (F.length(value) >= min_length) & ~value.isin(list(KEY_NAMES))
 
 
-def extract_hashtags(posts: DataFrame, keep: Sequence[str], column: str = "hashtags") -> DataFrame:
-    """One row per tag occurrence: ``keep`` columns, piece and tag. Repeats stay."""
+TAG_LIST_SCHEMA = "array<struct<text:string,indices:array<int>>>"
+
+
+def extract_hashtags(
+    posts: DataFrame, keep: Sequence[str], column: str = "hashtags", parse_json: bool = False
+) -> DataFrame:
+    """One row per tag occurrence: ``keep`` columns, piece and tag. Repeats stay.
+
+    With ``parse_json=True`` the list is parsed as JSON (single quotes
+    allowed) instead: tags keep their digits, lower-cased and trimmed, and
+    ``piece`` is the tag's 1-based position in the list; an unparsable list
+    gives no tags.
+    """
+    if parse_json:
+        parsed = F.from_json(F.col(column), TAG_LIST_SCHEMA, {"allowSingleQuotes": "true"})
+        exploded = posts.select(*keep, F.posexplode(parsed.getField("text")).alias("_pos", "_raw"))
+        tag = F.trim(F.lower(F.col("_raw")))
+        return exploded.filter(tag.isNotNull() & (tag != "")).select(
+            *keep, (F.col("_pos") + 1).cast("int").alias("piece"), tag.alias("tag")
+        )
     pieces = tag_pieces(posts, keep, column)
     return pieces.filter("kept").select(*keep, "piece", F.col("value").alias("tag"))
 

@@ -28,6 +28,19 @@ def test_hashtag_examples(spark):
     assert _tags(spark, lists) == [(0, "ukraine"), (0, "ukraine"), (1, "ukraine"), (2, "covid vax")]
 
 
+def test_hashtags_parsed_as_json_keep_digits(spark):
+    lists = [
+        "[{'text': 'Ukraine2022', 'indices': [0, 8]}, {'text': 'G7', 'indices': [9, 12]}]",
+        '[{"text": "Covid19Vax", "indices": [1, 2]}]',
+        "[]",
+        "not a list",
+        None,
+    ]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lists)], "id int, hashtags string")
+    got = sorted((r["id"], r["piece"], r["tag"]) for r in H.extract_hashtags(df, ["id"], parse_json=True).collect())
+    assert got == [(0, 1, "ukraine2022"), (0, 2, "g7"), (1, 1, "covid19vax")]
+
+
 def test_top_hashtags_ties_and_display(spark):
     counts = spark.createDataFrame([("b", 5), ("a", 5), ("c", 7), ("#d", 1)], "tag string, occurrences long")
     top = [tuple(r) for r in H.top_hashtags(counts, 3).collect()]
