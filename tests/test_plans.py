@@ -36,3 +36,20 @@ def test_top_tags_use_bounded_sort_and_broadcast(spark, sf001):
     plan = _plan(hashtags.restrict_to_top_hashtags(spark, sf001))
     assert "TakeOrderedAndProject" in plan or "Limit" in plan
     assert "Broadcast" in plan
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
+def test_thresholds_are_scalar_subqueries(spark, sf001):
+    for job in (trends.detect_spikes, trends.daily_like_spikes, trends.author_activity):
+        plan = _final_plan(job(spark, sf001))
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_shared_branches_scan_raw_posts_once(spark, sf001):
+    for job in (trends.language_sentiment_share, hashtags.hashtag_sentiment):
+        plan = _final_plan(job(spark, sf001))
+        assert plan.count("Scan parquet") == 1 and "ReusedExchange" in plan
