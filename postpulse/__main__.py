@@ -3,7 +3,7 @@
     ingest  RAW_ROOT CLEAN_OUT [--rejects PATH] [--partition-by COLS]
                                                     archives -> clean posts (+ quarantine)
     reports CLEAN_PATH OUT [--rules PATH]           clean posts -> four trend report tables
-    train   CLEAN_PATH OUT [--rules PATH] [--fraction F] [--seed S]
+    train   CLEAN_PATH OUT [--rules PATH] [--fraction F] [--seed S] [--idf]
                                                     clean posts -> model, held-out predictions, metrics
     evaluate PREDICTIONS_PATH                       predictions -> accuracy and weighted scores
     audit   RAW_ROOT CLEAN_ROOT                     storage sizes and the share saved
@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--rules")
     p.add_argument("--fraction", type=float, default=0.005)
     p.add_argument("--seed", type=int, default=42)
+    p.add_argument("--idf", action="store_true", help="weight term counts by inverse document frequency")
     p = sub.add_parser("evaluate")
     p.add_argument("predictions")
     p = sub.add_parser("audit")
@@ -74,7 +75,7 @@ def main(argv: list[str] | None = None) -> None:
 
         posts = annotate(drop_null_text(spark.read.parquet(args.clean_path)), _rules(spark, args.rules))
         rows = posts.select("tweet_id", "text_clean", "sentiment")
-        train_and_store(spark, rows, args.out, args.fraction, args.seed, keys=None)
+        train_and_store(spark, rows, args.out, args.fraction, args.seed, keys=None, idf=args.idf)
         spark.read.parquet(f"{args.out}/metrics").show()
     elif args.job == "evaluate":
         from postpulse.operators import metrics

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel, Tokenizer
+from pyspark.ml.feature import IDF, CountVectorizerModel, IndexToString, StringIndexerModel, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -158,11 +158,14 @@ def fit_classifier(
     elastic_net: float = 0.8,
     text: str = "text_clean",
     sentiment: str = "sentiment",
+    idf: bool = False,
 ) -> PipelineModel:
     """Fit tokenizer, vocabulary, label index and logistic regression as one model.
 
-    The training rows are persisted during the fit, as the solver passes
-    over them once per iteration, and released afterwards.
+    Features are raw term counts; ``idf=True`` weights them by inverse
+    document frequency fitted on the training rows. The training rows are
+    persisted during the fit, as the solver passes over them once per
+    iteration, and released afterwards.
     """
     train = train.select(text, sentiment).persist()
     try:
@@ -170,11 +173,17 @@ def fit_classifier(
         tokens = tokenize(keyed, ["_doc"], text)
         terms = vocabulary_terms(build_vocabulary(tokens, ["_doc"], vocabulary_size, min_doc_freq))
         labels = [r[sentiment] for r in index_labels(train, sentiment).orderBy("label").collect()]
+        counts_col = "term_counts" if idf else "features"
         features = [
             Tokenizer(inputCol=text, outputCol="tokens"),
-            CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features"),
-            StringIndexerModel.from_labels(labels, inputCol=sentiment, outputCol="label", handleInvalid="keep"),
+            CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol=counts_col),
         ]
+        if idf:
+            counted = PipelineModel(stages=features).transform(train)
+            features.append(IDF(inputCol=counts_col, outputCol="features").fit(counted))
+        features.append(
+            StringIndexerModel.from_labels(labels, inputCol=sentiment, outputCol="label", handleInvalid="keep")
+        )
         prepared = PipelineModel(stages=features).transform(train)
         # The index reserves one more value for unseen names; the regression
         # must see only the classes present, so the label metadata is dropped.

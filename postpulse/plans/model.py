@@ -105,6 +105,7 @@ def train_and_store(
     seed: int = 42,
     keys=RECORD_KEY,
     keep=("tweet_id", "sentiment"),
+    idf: bool = False,
 ):
     """Sample, split, fit, store the model and the held-out predictions.
 
@@ -115,7 +116,7 @@ def train_and_store(
     """
     sample = rows if fraction >= 1.0 else ops.sample_posts(rows, fraction, seed, keys)
     train, test = ops.split_train_test(sample, (0.8, 0.2), seed, keys)
-    model = ops.fit_classifier(train)
+    model = ops.fit_classifier(train, idf=idf)
     ops.save_model(model, f"{out}/model")
     preds = ops.predict(model, test, keep)
     preds.select(*PREDICTION_COLUMNS).write.mode("overwrite").parquet(f"{out}/predictions")

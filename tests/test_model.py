@@ -92,3 +92,12 @@ def test_daily_predicted_sentiment_covers_every_post(spark, sf001, rows):
     report = plans.daily_predicted_sentiment(spark, sf001)
     assert report.agg(F.sum("posts")).collect()[0][0] == rows.count()
     assert {r[0] for r in report.select("sentiment").distinct().collect()} <= {"positive", "negative", "neutral"}
+
+
+def test_idf_weighted_model_beats_majority(spark, rows):
+    train, test = ops.split_train_test(rows, (0.8, 0.2), 42, RECORD_KEY)
+    model = ops.fit_classifier(train, idf=True)
+    assert any(type(stage).__name__ == "IDFModel" for stage in model.stages)
+    preds = ops.predict(model, test, (*RECORD_KEY, "tweet_id", "sentiment"))
+    summary = M.holdout_summary(preds).collect()[0]
+    assert summary["accuracy"] > summary["majority_share"]
