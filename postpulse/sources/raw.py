@@ -32,6 +32,11 @@ ARCHIVE_SUFFIX = ".gzip"
 
 _CORRUPT = "_record_text"
 
+# Line numbering joins each record to its file's first record id. That table
+# has one row per archive; up to this many archives it is broadcast (a few
+# MB), beyond it Spark joins with a shuffle.
+MAX_BROADCAST_ARCHIVES = 100_000
+
 def field_count(record_text: Column) -> Column:
     """Number of fields of one CSV record given its raw text.
 
@@ -98,10 +103,13 @@ def _number_records(df: DataFrame) -> DataFrame:
     An archive is never split, so its records are read in order by one task
     and get consecutive ids from ``monotonically_increasing_id``. The number
     is the distance from the file's first id. The per-file minimum is one row
-    per file, a table as large as the listing.
+    per archive; the file count is known before the job runs, so the table is
+    broadcast only when that count is within ``MAX_BROADCAST_ARCHIVES``.
     """
     df = df.withColumn("_rid", F.monotonically_increasing_id())
     first = df.groupBy("source_file").agg(F.min("_rid").alias("_first"))
+    if len(df.inputFiles()) <= MAX_BROADCAST_ARCHIVES:
+        first = F.broadcast(first)
     return df.join(first, "source_file").withColumn(
         "line_no", F.col("_rid") - F.col("_first") + 1
     )
