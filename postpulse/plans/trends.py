@@ -309,3 +309,30 @@ SELECT p.source_file, count(*)::BIGINT AS posts,
 FROM ({LABELLED_RECORDS_SQL}) p LEFT JOIN source_files f ON f.path = p.source_file
 GROUP BY p.source_file
 """
+
+
+def country_engagement_spikes(spark: SparkSession, root: str, sigmas: float = 2.0) -> DataFrame:
+    """Per known country: days whose reposts exceed that country's mean + 2 sample deviations.
+
+    Daily totals per (country, day) are aggregated first; the per-country
+    statistics have one row per country of the rule set and are broadcast.
+    The NULL-date group counts as a day, as in the global spike report.
+    """
+    posts = ops.known_countries(labelled_records(spark, root))
+    daily = posts.groupBy("country", "date").agg(F.sum("retweet_count").cast("long").alias("interactions"))
+    stats = daily.groupBy("country").agg(
+        (F.avg("interactions") + F.lit(sigmas) * F.stddev_samp("interactions")).alias("threshold")
+    )
+    return (
+        daily.join(F.broadcast(stats), "country")
+        .filter(F.col("interactions") > F.col("threshold"))
+        .select("country", "date", "interactions")
+    )
+
+
+COUNTRY_ENGAGEMENT_SPIKES_SQL = f"""
+WITH daily AS (SELECT country, date, sum(retweet_count)::BIGINT AS interactions FROM ({LABELLED_RECORDS_SQL})
+               WHERE country <> 'Other' GROUP BY country, date),
+stats AS (SELECT country, avg(interactions) + 2 * stddev_samp(interactions) AS threshold FROM daily GROUP BY country)
+SELECT d.country, d.date, d.interactions FROM daily d JOIN stats s USING (country) WHERE d.interactions > s.threshold
+"""

@@ -60,6 +60,7 @@ CASES = [
     (trends.author_activity, trends.AUTHOR_ACTIVITY_SQL),
     (trends.language_daily_volume, trends.LANGUAGE_DAILY_VOLUME_SQL),
     (trends.late_archive_report, trends.LATE_ARCHIVE_REPORT_SQL),
+    (trends.country_engagement_spikes, trends.COUNTRY_ENGAGEMENT_SPIKES_SQL),
     (hashtags.hashtag_country_share, hashtags.HASHTAG_COUNTRY_SHARE_SQL),
     (hashtags.extract_hashtags, hashtags.EXTRACT_HASHTAGS_SQL),
     (hashtags.filter_hashtags, hashtags.FILTER_HASHTAGS_SQL),
