@@ -183,3 +183,33 @@ def scrape_lag(spark: SparkSession, root: str) -> DataFrame:
     posts = labelled_records(spark, root, extra=("extractedts",))
     lag = (clock_seconds("extractedts") - clock_seconds("created_at")) / 3600.0
     return posts.withColumn("lag_hours", lag)
+
+
+def rule_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: posts, and posts whose text matches terms of two or more sentiment labels.
+
+    Those are the posts where rule priority, not the text alone, decides the
+    label. Each label's terms compile to one condition; the count of true
+    conditions is summed per language in one aggregate.
+    """
+    rows = R.collect_rules(keyword_rules(spark, root), "sentiment")
+    by_label: dict[str, list[str]] = {}
+    for _, label, term in rows:
+        by_label.setdefault(label, []).append(term)
+    hits = [R.match_any(F.col("text_clean"), terms).cast("int") for terms in by_label.values()]
+    matched = sum(hits, F.lit(0)) if hits else F.lit(0)
+    posts = clean_records(spark, root).withColumn("_labels", matched)
+    return posts.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(F.col("_labels") >= 2, 1)).alias("overlap_posts"),
+    ).withColumn("overlap_share", F.col("overlap_posts") / F.col("posts"))
+
+
+RULE_OVERLAP_SQL = f"""
+SELECT lang, count(*)::BIGINT AS posts, count(*) FILTER (WHERE labels >= 2)::BIGINT AS overlap_posts,
+  count(*) FILTER (WHERE labels >= 2) / count(*) AS overlap_share
+FROM (SELECT p.lang, (SELECT count(DISTINCT r.label) FROM keyword_rules r
+                      WHERE r.rule_set = 'sentiment' AND contains(p.text_clean, r.term)) AS labels
+      FROM ({CLEAN_RECORDS_SQL}) p)
+GROUP BY lang
+"""

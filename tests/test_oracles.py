@@ -42,6 +42,7 @@ CASES = [
     (labels.post_dates, labels.POST_DATES_SQL),
     (labels.date_labels, labels.DATE_LABELS_SQL),
     (labels.rule_term_hits, labels.RULE_TERM_HITS_SQL),
+    (labels.rule_overlap, labels.RULE_OVERLAP_SQL),
     (trends.daily_sentiment, trends.DAILY_SENTIMENT_SQL),
     (trends.daily_sentiment_pivot, trends.DAILY_SENTIMENT_PIVOT_SQL),
     (trends.country_sentiment, trends.COUNTRY_SENTIMENT_SQL),
