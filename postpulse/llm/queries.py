@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import article_text, contamination, exact_duplicates, language, packing, quality, token_table
+from postpulse.llm import article_text, contamination, exact_duplicates, language, near_duplicates, packing, quality, token_table
 from postpulse.plans.workspace import job_dir
 from postpulse.sources.tables import table
 
@@ -56,3 +56,8 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return article_text.extract_article_text(table(spark, root, "pages"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its class of near duplicates."""
+    return near_duplicates.near_duplicate_classes(table(spark, root, "documents"))
