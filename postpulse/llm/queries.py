@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import article_text, contamination, exact_duplicates, language, near_duplicates, packing, quality, token_table
+from postpulse.llm import article_text, contamination, exact_duplicates, language, near_duplicates, packing, quality, repeated_lines, token_table
 from postpulse.plans.workspace import job_dir
 from postpulse.sources.tables import table
 
@@ -61,3 +61,9 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its class of near duplicates."""
     return near_duplicates.near_duplicate_classes(table(spark, root, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and how many it lost."""
+    marked = repeated_lines.mark_repeated_lines(table(spark, root, "documents"))
+    return marked.select("row.doc_id", "row.text", "n_removed")
