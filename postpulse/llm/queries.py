@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import article_text, contamination, exact_duplicates, language, near_duplicates, packing, quality, repeated_lines, token_table
+from postpulse.llm import (
+    article_text,
+    contamination,
+    exact_duplicates,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    token_table,
+)
 from postpulse.plans.workspace import job_dir
 from postpulse.sources.tables import table
 
@@ -67,3 +78,8 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, and how many it lost."""
     marked = repeated_lines.mark_repeated_lines(table(spark, root, "documents"))
     return marked.select("row.doc_id", "row.text", "n_removed")
+
+
+def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses with the passages that stand in an earlier one too."""
+    return repeated_passages.remove_repeated_passages(table(spark, root, "documents")).drop("kept")

@@ -14,15 +14,15 @@ import numpy as np
 SHINGLE_WORDS = 5
 
 _rng = np.random.default_rng(20240501)
-_BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _WORD_PLACE = _rng.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
 
 
 @lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
+def powers(base: int, size: int) -> np.ndarray:
     """base**0 .. base**(size - 1) modulo 2**64; size is a power of two."""
     out = np.ones(1, np.uint64)
     while len(out) < size:
@@ -49,8 +49,8 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     start, end = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
     size = 1 << max(16, len(data).bit_length())
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _powers(_BASE, size)[: len(data)], out=total[1:])
-    hashes = mix((total[end] - total[start]) * _powers(_INVERSE, size)[start])
+    np.cumsum(BYTE_VALUE[data] * powers(BASE, size)[: len(data)], out=total[1:])
+    hashes = mix((total[end] - total[start]) * powers(INVERSE, size)[start])
     return hashes, np.concatenate([[0], np.searchsorted(start, ends)])
 
 
