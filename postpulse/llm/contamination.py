@@ -12,12 +12,13 @@ is sent to the tasks that read the documents; the documents are never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.shingles import shingle_hashes, shingle_sets, word_hashes
@@ -28,9 +29,9 @@ CONTAINMENT = 0.8
 HASHES = 24
 #: Windows are made of so many blocks, of a quarter of the largest item of their class each.
 _WINDOW_BLOCKS = 5
-#: Items that are searched for at once, and the characters they may have together.
+#: Items that are searched for at once.
 BLOCK_ITEMS = 20_000
-FOUND = "doc_id long, item_id long, containment double"
+FOUND = "array<struct<item_id: bigint, containment: double>>"
 
 _rng = np.random.default_rng(77)
 _MULTIPLIERS = _rng.integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
@@ -99,41 +100,42 @@ class ItemIndex:
         return np.unique(np.concatenate(found), axis=0)
 
 
+def contained_items(items: DataFrame, containment: float = CONTAINMENT) -> Callable[[Column], Column]:
+    """A function from a text column to the items of ``items`` (item_id, text) that each text holds.
+
+    The column it gives is an array of item_id and containment, the share of the item's
+    five-word shingles found in the text, where that is at least ``containment``. Case and
+    punctuation don't count. An item of fewer than five words matches only a text of the
+    same words; null and empty texts match nothing.
+    """
+    rows = items.select("item_id", "text").filter("text is not null").orderBy("item_id", "text").toLocalIterator()
+    searches = []
+    while block := list(islice(rows, BLOCK_ITEMS)):
+        index = ItemIndex([r["item_id"] for r in block], [r["text"] for r in block])
+        searches.append(_search(items.sparkSession.sparkContext.broadcast(index), containment))
+    if not searches:
+        return lambda text: F.array().cast(FOUND)
+    return lambda text: F.concat(*(search(text) for search in searches))
+
+
+def _search(index: Broadcast, containment: float) -> Callable[[Column], Column]:
+    @F.arrow_udf(FOUND)
+    def search(texts: pa.Array) -> pa.Array:
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        for at in range(0, len(texts), 500):
+            for text, item, share in index.value.search(texts.slice(at, 500).to_pylist()):
+                if share >= containment:
+                    found[at + text].append({"item_id": index.value.ids[item], "containment": share})
+        return pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])))
+
+    return search
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """Every document of ``docs`` (doc_id, text) that holds an item of ``items`` (item_id, text).
+    """Every document of ``docs`` (doc_id, text) that holds an item, as ``contained_items`` tells it.
 
-    Returns doc_id, item_id and the share of the item's five-word shingles found in the
-    document, where it is at least ``containment``. Case and punctuation don't count. An
-    item of fewer than five words matches only a document of the same words; null and
-    empty texts match nothing. Repeated rows are reported each; an empty table on either
-    side gives no rows.
+    Returns doc_id, item_id and containment. Repeated rows are reported each; an empty
+    table on either side gives no rows.
     """
-    numbered = items.select("item_id", "text").filter("text is not null").orderBy("item_id", "text")
-    found = []
-    rows = numbered.toLocalIterator()
-    block: list = []
-    while block := [row for _, row in zip(range(BLOCK_ITEMS), rows)]:
-        found.append(_search_block(docs, [r["item_id"] for r in block], [r["text"] for r in block], containment))
-    if not found:
-        return docs.sparkSession.createDataFrame([], FOUND)
-    return reduce(DataFrame.unionAll, found)
-
-
-def _search_block(docs: DataFrame, ids: list[int], texts: list[str], containment: float) -> DataFrame:
-    index = docs.sparkSession.sparkContext.broadcast(ItemIndex(ids, texts))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                doc_ids = batch.column("doc_id").to_pylist()
-                hits = [
-                    (doc_ids[text], index.value.ids[item], share)
-                    for text, item, share in index.value.search(batch.column("text").to_pylist())
-                    if share >= containment
-                ]
-                if hits:
-                    columns = [pa.array(c, t) for c, t in zip(zip(*hits), (pa.int64(), pa.int64(), pa.float64()))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "containment"])
-
-    return docs.select("doc_id", "text").filter(F.length("text") > 0).mapInArrow(search, FOUND)
+    found = docs.select("doc_id", contained_items(items, containment)(F.col("text")).alias("found"))
+    return found.select("doc_id", F.inline("found"))

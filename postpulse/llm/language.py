@@ -7,11 +7,11 @@ trained with numpy on windows of labelled texts and applied to all windows of a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Bytes of a window.
@@ -23,7 +23,7 @@ SAMPLE_PER_LANGUAGE = 1200
 WINDOWS_PER_TEXT = 3
 EPOCHS = 8
 UNKNOWN = "und"
-PREDICTED = "doc_id long, lang_pred string, score double"
+PREDICTED = "lang string, score double"
 
 
 def _symbols() -> np.ndarray:
@@ -153,32 +153,37 @@ def train_language_network(labelled: DataFrame, per_language: int = SAMPLE_PER_L
     return network
 
 
-def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """The language of every whole text of ``docs`` (doc_id, text): doc_id, lang_pred, score.
+def language_of(spark: SparkSession, network: ByteNetwork | None) -> Callable[[Column], Column]:
+    """A function from a text column to a struct of lang and score.
 
     The score is the mean probability over all windows of the text. A text that is null
     or has no letter is ``und`` with score 0, as is every text where there is no network.
-    Rows that repeat a doc_id are predicted each; an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((network, network and network.pair_tables()))
+    shared = spark.sparkContext.broadcast((network, network and network.pair_tables()))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(PREDICTED)
+    def predict(texts: pa.Array, lettered: pa.Array) -> pa.Array:
         model, tables = shared.value
-        for whole in batches:
-            for at in range(0, whole.num_rows, 200):
-                batch = whole.slice(at, 200)
-                lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
-                names, scores = np.full(len(lettered), UNKNOWN, object), np.zeros(len(lettered))
-                if model is not None:
-                    windows, text = windows_of([t.encode("utf-8", "replace") for t in batch.column("text").to_pylist()])
-                    total = np.zeros((len(lettered), len(model.languages)))
-                    for k in range(0, len(windows), 256):
-                        np.add.at(total, text[k : k + 256], model.probabilities(windows[k : k + 256], tables))
-                    total /= np.bincount(text)[:, None]
-                    names[lettered] = np.array(model.languages, object)[total.argmax(1)][lettered]
-                    scores[lettered] = np.clip(total.max(1)[lettered], 0, 1)
-                columns = [batch.column("doc_id").cast(pa.int64()), pa.array(names, pa.string()), pa.array(scores)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score"])
-
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", text.alias("text"), text.rlike(r"\p{L}").alias("lettered")).mapInArrow(predict, PREDICTED)
+        known = lettered.to_numpy(zero_copy_only=False)
+        names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        for at in range(0, len(texts) if model else 0, 200):
+            windows, text = windows_of([t.encode("utf-8", "replace") for t in texts.slice(at, 200).to_pylist()])
+            total = np.zeros((text[-1] + 1, len(model.languages)))
+            for k in range(0, len(windows), 256):
+                np.add.at(total, text[k : k + 256], model.probabilities(windows[k : k + 256], tables))
+            total /= np.bincount(text)[:, None]
+            names[at : at + 200] = np.array(model.languages, object)[total.argmax(1)]
+            scores[at : at + 200] = np.clip(total.max(1), 0, 1)
+        names[~known], scores[~known] = UNKNOWN, 0
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], names=["lang", "score"])
+
+    return lambda text: predict(F.coalesce(text, F.lit("")), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
+
+def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
+    """The language of every whole text of ``docs`` (doc_id, text): doc_id, lang_pred, score.
+
+    Rows that repeat a doc_id are predicted each; an empty table gives no rows.
+    """
+    predicted = docs.select("doc_id", language_of(docs.sparkSession, network)(F.col("text")).alias("found"))
+    return predicted.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")
