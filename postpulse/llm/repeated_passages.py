@@ -36,7 +36,7 @@ PASSAGE = 50
 ANCHOR = 20
 LONGEST_SEGMENT = PASSAGE - ANCHOR + 1
 #: Bytes of text per group of segments or documents, which bounds what a task holds at once.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 BATCH_BYTES = 4 << 20
 #: Segments whose suffixes are sorted at once; one smallest hash is never divided.
 SORTED_SEGMENTS = 20_000
@@ -140,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     doc = F.coalesce("doc_id", F.lit(-(2**63)))
     texts = docs.select("doc_id", doc.alias("doc"), F.xxhash64("doc_id", "text").alias("row"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = 1 + size // GROUP_BYTES
+    parts = max(1 + size // GROUP_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         own: list = []
@@ -275,7 +275,9 @@ def common_passages(data: list[bytes]) -> Iterator[np.ndarray]:
     segments, text = np.concatenate(segments), np.concatenate(texts)
     sizes = segments["count"].astype(np.int64) + PASSAGE - 1
     at = np.cumsum(sizes) - sizes
-    order = np.argsort(segments["anchor"], kind="stable")
+    # copies across batches are covered already, and whatever they have in common their first one has too
+    order, copy = settle_copies(segments)
+    order = order[~copy]
     ends = np.append(np.flatnonzero(np.diff(segments["anchor"][order])) + 1, len(order))
     begin = 0
     while begin < len(order):
