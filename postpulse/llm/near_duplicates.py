@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
@@ -97,23 +97,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     candidates = filed(last).join(shared, "key").select(F.col("node").alias("doc_id")).distinct()
     sets = materialize(_shingle_sets(docs.join(candidates, "doc_id", "left_semi")), "shingle-sets")
 
-    classes = None
-    links = None
-    for level in range(len(lengths)):
+    classes = links = None
+    for level, leader in [*((k, F.min) for k in range(len(lengths))), (last, None)]:
         entries = filed(level)
         if classes is None:
             entries = entries.withColumn("class", F.col("node"))
         else:
             entries = entries.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        if level < last:
-            leaders = entries.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("other")).filter("leader < other")
-            pairs = entries.join(leaders, "key").filter("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+        open_keys = entries.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+        entries = materialize(entries.join(open_keys.select("key"), "key"), "open-entries")
+        if leader:
+            # first each document is compared with one other of those it meets, which connects most of a large class
+            named = entries.groupBy("key").agg(leader(F.struct("node", "class")).alias("leader"))
+            met = entries.join(named, "key").filter("class <> leader.class").select("node", F.col("leader.node").alias("other"))
         else:
-            open_keys = entries.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-            entries = materialize(entries.join(open_keys.select("key"), "key"), "open-entries")
-            a, b = (entries.select("key", F.col("node").alias(n), F.col("class").alias(f"class_{n}")) for n in "ab")
-            pairs = a.join(b, "key").filter("class_a < class_b").select("a", "b")
-        found = materialize(_verified(pairs.distinct(), sets, similarity), "links")
+            # then whatever still meets documents of other classes is compared with all that it could be linked to
+            met = _sharing_rare_shingles(entries.select("node", "class").distinct(), sets, similarity)
+        pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        found = materialize(_verified(pairs, sets, similarity), "links")
         links = found if links is None else links.union(found)
         classes = connected_components(links).select("node", F.col("component").alias("class"))
 
@@ -149,6 +150,44 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, "node long, shingles binary")
 
 
+def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of ``nodes`` (node, class) from different classes that can be similar enough, none left out.
+
+    If two sets have that much in common, they share one of the rarest shingles of each:
+    of n shingles, those beyond the first (1 - similarity) * n can't make up for it. What
+    a document has to itself ranks first there, so a group with much text in common and
+    too much of its own doesn't give all its pairs.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                own = [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column("shingles")]
+                sizes = [len(x) for x in own]
+                columns = [np.repeat(batch.column(c).to_numpy(), sizes) for c in ("node", "class")]
+                columns += [np.repeat(sizes, sizes), np.concatenate(own)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["node", "class", "size", "shingle"])
+
+    shingles = nodes.join(sets, "node").select("node", "class", "shingles").mapInArrow(unpack, "node long, class long, size long, shingle long")
+    shingles = materialize(shingles, "open-shingles")
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("count"))
+    rarest = Window.partitionBy("node").orderBy("count", "shingle")
+    rare = (
+        shingles.join(counts, "shingle")
+        .withColumn("rank", F.row_number().over(rarest))
+        .filter(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1)
+    )
+    shared = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    # From the first shingle in common on, what is left of both must suffice for the similarity.
+    left = F.col("size") - F.col("rank") + 1
+    rare = materialize(rare.join(shared.select("shingle"), "shingle").select("shingle", "node", "class", "size", left.alias("left")), "rare-shingles")
+    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "class", "size", "left")))
+    needed = similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-9
+    possible = (F.col("class") < F.col("other_class")) & (F.least("left", "other_left") >= needed)
+    return rare.join(other, (rare["shingle"] == other["shingle"]) & possible).select("node", F.col("other_node").alias("other"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs (a, b) whose sets of shingles are similar enough."""
 
