@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import _col
 
-# A rule set larger than this is refused rather than compiled into one
-# expression; it bounds what is collected to the driver.
-MAX_RULES = 5000
-
 # Default sentiment keywords, as (label, language, term); positive terms take
 # priority over negative ones.
 DEFAULT_SENTIMENT_TERMS: tuple[tuple[str, str, str], ...] = (
@@ -73,16 +69,13 @@ def default_rules(spark: SparkSession) -> DataFrame:
 
 
 def collect_rules(rules: DataFrame, rule_set: str) -> list[tuple[int, str, str]]:
-    """Rows ``(priority, label, term)`` of one rule set, bounded by MAX_RULES."""
+    """Rows ``(priority, label, term)`` of one rule set, which is configuration and does not grow with the posts."""
     picked = (
         rules.filter(F.col("rule_set") == rule_set)
         .select("priority", "label", "term")
         .filter(F.col("term").isNotNull() & F.col("label").isNotNull())
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(picked) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
     return [(int(r["priority"]), r["label"], r["term"]) for r in picked]
 
 

@@ -142,6 +142,7 @@ def parse_count(c: Column | str) -> Column:
     Empty, unreadable, not finite or out-of-range values give 0.
     """
     s = F.regexp_replace(_col(c), "^" + WS + "+|" + WS + "+\\z", "")
-    exact = F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("long"))
-    approx = F.when(s.rlike(_NUMBER), s.try_cast("double")).try_cast("long")
-    return F.coalesce(exact, approx, F.lit(0).cast("long"))
+    number = s.try_cast("double")
+    in_range = s.rlike(_NUMBER) & (number >= -(2.0**63)) & (number < 2.0**63)
+    count = F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("long")).when(in_range, number.try_cast("long"))
+    return F.coalesce(count, F.lit(0).cast("long"))

@@ -129,10 +129,3 @@ def rank_tags_per_day(counts: DataFrame, days: DataFrame, k: int = 3) -> DataFra
     w = Window.partitionBy("date").orderBy(F.desc("occurrences"), F.asc("tag"))
     ranked = on_days.withColumn("position", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("position") <= k).select("date", "position", "tag", "occurrences")
-
-
-def top_tags_per_day(tags: DataFrame, days: DataFrame, k: int = 3) -> DataFrame:
-    """For each date in ``days``: its ``k`` most used tags of tag occurrence rows."""
-    on_days = tags.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
-    counts = on_days.groupBy("date", "tag").agg(F.count(F.lit(1)).alias("occurrences"))
-    return rank_tags_per_day(counts, days, k)

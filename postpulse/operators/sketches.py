@@ -1,20 +1,14 @@
 """Approximate answers in bounded memory for very large archives.
 
-* Frequent items: every task keeps a Misra-Gries summary of at most
-  ``capacity`` counters over its share of the rows; the summaries are then
-  summed per item by an ordinary shuffle aggregate. Each estimate is below
-  the true count by at most N / (capacity + 1), where N is the number of
-  rows, so the top items by estimate are the true top items up to that
-  error. Task memory is bounded by ``capacity`` whatever the skew.
+* Frequent items: Spark's frequent-items sketch (``approx_top_k``).
 * Distinct counts: HyperLogLog++ (``approx_count_distinct``).
 * Estimates from a sample: a seeded hash sample, scaled by 1 / fraction.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,34 +16,16 @@ from pyspark.sql.window import Window
 from postpulse.operators.model import unit_hash
 
 
-def _misra_gries(column: str, capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            seen = batch[column].dropna().value_counts()
-            counts = counts.add(seen, fill_value=0)
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({column: counts.index.astype(str), "_n": counts.values.astype("int64")})
-
-    return summarise
-
-
-def frequent_items(df: DataFrame, column: str, k: int = 10, capacity: int = 2000) -> DataFrame:
+def frequent_items(df: DataFrame, column: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
     """Top ``k`` values of ``column`` by estimated count: position, value, occurrences.
 
-    Estimates never exceed the true count and fall short by at most
-    N / (capacity + 1).
+    ``tracked`` items are followed at once; an estimate is off by at most about
+    3.5 / tracked of all rows.
     """
-    summaries = df.select(column).mapInPandas(
-        _misra_gries(column, capacity), f"{column} string, _n long"
-    )
-    merged = summaries.groupBy(column).agg(F.sum("_n").alias("occurrences"))
-    order = [F.desc("occurrences"), F.asc(column)]
-    first = merged.orderBy(*order).limit(k)
-    w = Window.orderBy(*order)
-    return first.select(F.row_number().over(w).cast("int").alias("position"), column, "occurrences")
+    top = df.filter(F.col(column).isNotNull()).agg(F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked)).alias("top"))
+    found = top.select(F.inline("top")).toDF(column, "occurrences")
+    w = Window.orderBy(F.desc("occurrences"), F.asc(column))
+    return found.select(F.row_number().over(w).cast("int").alias("position"), column, "occurrences")
 
 
 def distinct_per_group(

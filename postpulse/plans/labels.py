@@ -141,11 +141,8 @@ def rule_term_hits(spark: SparkSession, root: str) -> DataFrame:
     rules = (
         rules_df.filter(F.col("rule_set") == "sentiment")
         .select("rule_id", "label", "term")
-        .limit(R.MAX_RULES + 1)
         .collect()
     )
-    if len(rules) > R.MAX_RULES:
-        raise ValueError(f"more than {R.MAX_RULES} sentiment rules")
     posts = labelled_records(spark, root)
     aggs = []
     for i, r in enumerate(rules):

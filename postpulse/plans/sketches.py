@@ -10,10 +10,10 @@ from postpulse.operators.ingest import RECORD_KEY
 from postpulse.plans.labels import labelled_records
 
 
-def approx_top_hashtags(spark: SparkSession, root: str, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """Top ``k`` tags with counts estimated in bounded memory per task."""
+def approx_top_hashtags(spark: SparkSession, root: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Top ``k`` tags with counts estimated in bounded memory."""
     tags = H.extract_hashtags(labelled_records(spark, root), list(RECORD_KEY))
-    return ops.frequent_items(tags, "tag", k, capacity)
+    return ops.frequent_items(tags, "tag", k, tracked)
 
 
 def approx_distinct_posts_per_day(spark: SparkSession, root: str) -> DataFrame:

@@ -40,8 +40,8 @@ def storage_audit(spark: SparkSession, root: str) -> DataFrame:
 
 STORAGE_AUDIT_SQL = f"""
 SELECT raw_bytes, raw_files, processed_bytes, processed_files,
-  raw_bytes / 1048576.0 AS raw_mib, processed_bytes / 1048576.0 AS processed_mib,
-  raw_bytes / 1073741824.0 AS raw_gib, processed_bytes / 1073741824.0 AS processed_gib,
+  raw_bytes / 1048576.0 AS raw_mib, raw_bytes / 1073741824.0 AS raw_gib,
+  processed_bytes / 1048576.0 AS processed_mib, processed_bytes / 1073741824.0 AS processed_gib,
   CASE WHEN raw_bytes > 0 THEN 100.0 * processed_bytes / raw_bytes END AS retained_pct,
   CASE WHEN raw_bytes > 0 THEN 100.0 - 100.0 * processed_bytes / raw_bytes END AS saved_pct
 FROM (SELECT

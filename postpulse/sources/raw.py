@@ -32,17 +32,15 @@ ARCHIVE_SUFFIX = ".gzip"
 
 _CORRUPT = "_record_text"
 
-# Line numbering joins each record to its file's first record id. That table
-# has one row per archive; up to this many archives it is broadcast (a few
-# MB), beyond it Spark joins with a shuffle.
-MAX_BROADCAST_ARCHIVES = 100_000
 
 def field_count(record_text: Column) -> Column:
     """Number of fields of one CSV record given its raw text.
 
-    Quoted sections are removed first, so commas inside quotes do not count.
+    Quoted sections are removed first, so commas inside quotes do not count. A
+    doubled quote inside a field is two quoted sections side by side. The
+    pattern never steps back, so long fields need no stack.
     """
-    unquoted = F.regexp_replace(record_text, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(record_text, r'"[^"]*+"', "")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -68,6 +66,7 @@ def read_raw_posts(
     root: str | Sequence[str],
     suffix: str = ARCHIVE_SUFFIX,
     with_line_numbers: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Read every archive under ``root`` (recursively) ending in ``suffix``.
 
@@ -78,6 +77,8 @@ def read_raw_posts(
     the end are NULL and present-but-empty fields are the empty string.
     ``line_no`` numbers records within their file from 1; computing it costs
     one aggregate per file, so ingest, which does not need it, can skip it.
+    ``partitions`` deals the records out anew, for a few large archives whose
+    cleaning would otherwise stay in the tasks that read them.
     """
     paths = [root] if isinstance(root, str) else list(root)
     df = _csv_reader(spark, suffix).csv(paths)
@@ -94,7 +95,8 @@ def read_raw_posts(
         df = _number_records(df)
     else:
         df = df.withColumn("line_no", F.lit(None).cast("long"))
-    return spread(df.select("source_file", "line_no", *cols))
+    records = df.select("source_file", "line_no", *cols)
+    return records.repartition(partitions) if partitions else records
 
 
 def _number_records(df: DataFrame) -> DataFrame:
@@ -102,35 +104,15 @@ def _number_records(df: DataFrame) -> DataFrame:
 
     An archive is never split, so its records are read in order by one task
     and get consecutive ids from ``monotonically_increasing_id``. The number
-    is the distance from the file's first id. The per-file minimum is one row
-    per archive; the file count is known before the job runs, so the table is
-    broadcast only when that count is within ``MAX_BROADCAST_ARCHIVES``.
+    is the distance from the file's first id, which is one row per archive.
     """
     df = df.withColumn("_rid", F.monotonically_increasing_id())
     first = df.groupBy("source_file").agg(F.min("_rid").alias("_first"))
-    if len(df.inputFiles()) <= MAX_BROADCAST_ARCHIVES:
-        first = F.broadcast(first)
     return df.join(first, "source_file").withColumn(
         "line_no", F.col("_rid") - F.col("_first") + 1
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when they arrive in fewer splits than that.
-
-    Cleaning and labelling are CPU-bound and run where the rows are read; one
-    large gzip archive, or a table stored as one row group, would otherwise
-    keep all that work in a single task. Inputs that already have enough
-    splits are left as they are, so large lakes add no shuffle.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the input as it is
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 def archives_only(raw: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
     """Keep records of archives whose file name ends in ``suffix`` (case-sensitive)."""
     return raw.filter(F.col("source_file").endswith(suffix))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.sources.raw import archives_only, spread
+from postpulse.sources.raw import archives_only
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,8 +17,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def raw_records(spark: SparkSession, root: str) -> DataFrame:
-    """Raw records of the '.gzip' archives, the input every ingest job reads."""
-    return spread(archives_only(table(spark, root, "raw_posts")))
+    """Raw records of the '.gzip' archives, the input every ingest job reads.
+
+    A table stored as one row group is read by one task, which would then clean
+    all records too. For such a table set ``spark.postpulse.readPartitions`` in
+    the session: the records are dealt out to that many partitions.
+    """
+    records = archives_only(table(spark, root, "raw_posts"))
+    partitions = spark.conf.get("spark.postpulse.readPartitions", None)
+    return records.repartition(int(partitions)) if partitions else records
 
 
 def source_files(spark: SparkSession, root: str) -> DataFrame:

@@ -50,6 +50,11 @@ def test_thresholds_are_scalar_subqueries(spark, sf001):
 
 
 def test_shared_branches_scan_raw_posts_once(spark, sf001):
-    for job in (trends.language_sentiment_share, hashtags.hashtag_sentiment):
-        plan = _final_plan(job(spark, sf001))
-        assert plan.count("Scan parquet") == 1 and "ReusedExchange" in plan
+    # records that are dealt out after reading are also read and cleaned once for all branches
+    spark.conf.set("spark.postpulse.readPartitions", "4")
+    try:
+        for job in (trends.language_sentiment_share, hashtags.hashtag_sentiment):
+            plan = _final_plan(job(spark, sf001))
+            assert plan.count("Scan parquet") == 1 and "ReusedExchange" in plan
+    finally:
+        spark.conf.unset("spark.postpulse.readPartitions")

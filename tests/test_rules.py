@@ -55,10 +55,9 @@ def test_locations(spark, rules):
     assert got == [c[1] for c in cases]
 
 
-def test_rule_set_size_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(R, "MAX_RULES", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        R.collect_rules(R.default_rules(spark), "sentiment")
+def test_every_rule_of_a_large_set_counts(spark):
+    rows = [(i, "sentiment", "positive", f"term{i}", "en", 1) for i in range(6000)]
+    assert len(R.collect_rules(spark.createDataFrame(rows, R.RULES_SCHEMA), "sentiment")) == 6000
 
 
 def test_compiled_rules_run_without_python(spark, rules):

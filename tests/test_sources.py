@@ -104,3 +104,20 @@ def test_listing_and_storage(spark):
     assert row["retained_pct"] == pytest.approx(25.0) and row["saved_pct"] == pytest.approx(75.0)
     missing = audit_paths(spark, "file:" + root + "/nope", "file:" + processed).collect()[0]
     assert missing["raw_bytes"] == 0 and missing["raw_files"] == 0 and missing["retained_pct"] is None
+
+
+def test_long_and_unclosed_quotes_are_counted_without_a_stack(spark):
+    from postpulse.sources.raw import field_count
+
+    # made up for the test: a field far longer than any post, a doubled quote, and a quote that never ends
+    records = [("a," * 13 + '"' + "x, " * 2000 + '"', 14), ('"say ""hi, you""",b', 2), ('a,"' + "y" * 200_000, 2)]
+    df = spark.createDataFrame(records, "record string, fields int")
+    assert df.filter(field_count(df["record"]) != df["fields"]).count() == 0
+
+
+def test_counts_outside_the_long_range_are_zero(spark):
+    from postpulse.functions.text import parse_count
+
+    cases = [("9223372036854775807", 2**63 - 1), ("9223372036854775808", 0), ("-9223372036854775809", 0), ("1e30", 0), (" 12.9 ", 12)]
+    df = spark.createDataFrame(cases, "written string, count long")
+    assert df.filter(parse_count("written") != df["count"]).count() == 0
