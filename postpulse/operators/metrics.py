@@ -1,8 +1,8 @@
 """Classification metrics from a predictions table ``(label, prediction, ...)``.
 
-Everything derives from one aggregate, the count per (label, prediction)
-pair, which has at most classes^2 rows. The full predictions table is
-scanned once; the remaining joins run over those few rows.
+Everything derives from one aggregate, the count per label, prediction and
+class name, which has few rows. The full predictions table is aggregated
+once; the remaining joins run over those rows.
 """
 
 from __future__ import annotations
@@ -58,16 +58,17 @@ def per_class_metrics(pred: DataFrame) -> DataFrame:
     Precision is 0 for a class never predicted; F1 is 0 when precision and
     recall are both 0.
     """
-    counts = pair_counts(pred)
+    named = require_columns(pred, ("label", "prediction", "sentiment"))
+    counts = named.groupBy("label", "prediction", "sentiment").agg(F.count(F.lit(1)).alias("n"))
     actual = counts.groupBy("label").agg(
+        F.min("sentiment").alias("sentiment"),
         F.sum("n").alias("support"),
         F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("correct"),
     )
     predicted = counts.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("predicted"))
-    names = label_mapping(pred).groupBy("label").agg(F.min("sentiment").alias("sentiment"))
     p = F.coalesce(F.try_divide(F.col("correct"), F.col("predicted")), F.lit(0.0))
     r = F.col("correct") / F.col("support")
-    joined = actual.join(predicted, "label", "left").join(names, "label", "left")
+    joined = actual.join(predicted, "label", "left")
     with_pr = joined.select(
         "label", "sentiment", F.col("support").cast("long").alias("support"),
         p.cast("double").alias("precision"), r.cast("double").alias("recall"),

@@ -94,17 +94,40 @@ def tokenize(df: DataFrame, keys: Sequence[str], text: str = "text_clean") -> Da
     )
 
 
-def build_vocabulary(tokens: DataFrame, doc_keys: Sequence[str], size: int = 1000, min_df: int = 5) -> DataFrame:
+def term_counts(df: DataFrame, keys: Sequence[str], text: str = "text_clean") -> DataFrame:
+    """One row per post and distinct term: ``keys``, token and count.
+
+    A post's tokens stand in one row, so they are sorted and counted there and
+    no (post, token) pair is shuffled. The one-element ``explode`` keeps the
+    optimizer from computing the sorted tokens anew for every element.
+    """
+    ordered = df.select(*keys, F.explode(F.array(F.array_sort(word_tokens(text)))).alias("_tokens"))
+    ordered = ordered.filter(F.size("_tokens") > 0)
+    first = F.filter(
+        F.sequence(F.lit(0), F.size("_tokens") - 1),
+        lambda i: (i == 0) | (F.get("_tokens", i) != F.get("_tokens", i - 1)),
+    )
+    runs = ordered.select(*keys, "_tokens", F.explode(F.array(first)).alias("_first"))
+    counted = F.transform(
+        "_first",
+        lambda at, n: F.struct(
+            F.get("_tokens", at).alias("token"),
+            (F.coalesce(F.get("_first", n + 1), F.size("_tokens")) - at).cast("long").alias("count"),
+        ),
+    )
+    return runs.select(*keys, F.inline(counted))
+
+
+def build_vocabulary(counts: DataFrame, size: int = 1000, min_df: int = 5) -> DataFrame:
     """The ``size`` most frequent terms among those in at least ``min_df`` documents.
 
-    Ordered by total occurrences descending, ties by term; columns term,
-    index, doc_freq, total. Term statistics are two partial aggregates; the
-    final top-``size`` is a bounded sort.
+    Takes the rows of ``term_counts``. Ordered by total occurrences descending,
+    ties by term; columns term, index, doc_freq, total. Only partial counts per
+    term are shuffled; the final top-``size`` is a bounded sort.
     """
-    per_doc = tokens.groupBy(*doc_keys, "token").agg(F.count(F.lit(1)).alias("_n"))
     terms = (
-        per_doc.groupBy(F.col("token").alias("term"))
-        .agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("_n").alias("total"))
+        counts.groupBy(F.col("token").alias("term"))
+        .agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("count").alias("total"))
         .filter(F.col("doc_freq") >= min_df)
     )
     order = [F.desc("total"), F.asc("term")]
@@ -129,17 +152,14 @@ def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
     return terms
 
 
-def vectorize(tokens: DataFrame, vocabulary: DataFrame, doc_keys: Sequence[str]) -> DataFrame:
+def vectorize(counts: DataFrame, vocabulary: DataFrame, doc_keys: Sequence[str]) -> DataFrame:
     """Raw term counts per document over the vocabulary, as (keys, index, count) rows.
 
-    The vocabulary has at most ``size`` rows, so broadcasting it is bounded.
+    Takes the rows of ``term_counts``. The vocabulary has at most ``size`` rows,
+    so broadcasting it is bounded, and the documents are not shuffled.
     """
     vocab = F.broadcast(vocabulary.select(F.col("term").alias("token"), "index"))
-    return (
-        tokens.join(vocab, "token")
-        .groupBy(*doc_keys, "index")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    return counts.join(vocab, "token").select(*doc_keys, "index", "count")
 
 
 def index_labels(df: DataFrame, column: str = "sentiment") -> DataFrame:
@@ -169,9 +189,7 @@ def fit_classifier(
     """
     train = train.select(text, sentiment).persist()
     try:
-        keyed = train.withColumn("_doc", F.monotonically_increasing_id())
-        tokens = tokenize(keyed, ["_doc"], text)
-        terms = vocabulary_terms(build_vocabulary(tokens, ["_doc"], vocabulary_size, min_doc_freq))
+        terms = vocabulary_terms(build_vocabulary(term_counts(train, [], text), vocabulary_size, min_doc_freq))
         labels = [r[sentiment] for r in index_labels(train, sentiment).orderBy("label").collect()]
         counts_col = "term_counts" if idf else "features"
         features = [

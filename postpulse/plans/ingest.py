@@ -77,11 +77,21 @@ FROM ({CLEAN_RECORDS_SQL})
 """
 
 
-def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
-    """The clean posts table: validated, cleaned posts of every archive record."""
+def valid_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Validated, cleaned posts of every archive record, not stored."""
     return ops.clean_posts(raw_records(spark, root)).select(*ops.POST_COLUMNS)
 
 
+def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingest job over the lake's records and return the clean posts table it wrote.
+
+    The report of rows per language and in total is stored beside the table.
+    """
+    base = job_dir(spark, "ingest")
+    run_ingest(spark, raw_records(spark, root), f"{base}/posts").write.parquet(f"{base}/report")
+    return spark.read.parquet(f"{base}/posts")
+
+
 def clean_records(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
     """Clean posts with their record identity (source_file, line_no) and ``extra`` raw fields."""
     return ops.clean_posts(raw_records(spark, root), keep=(*ops.RECORD_KEY, *extra))
@@ -99,13 +109,18 @@ def write_clean_posts(posts: DataFrame, path: str, partition_by: Sequence[str] =
     writer.parquet(path)
 
 
-def run_ingest(spark: SparkSession, raw: DataFrame, out: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def run_ingest(
+    spark: SparkSession, raw: DataFrame, out: str, partition_by: Sequence[str] = (), rejects: str | None = None
+) -> DataFrame:
     """Ingest ``raw`` records into ``out`` and report rows per language and in total.
 
-    The report is read back from the written table, so the raw archives are
-    decoded once; the total is the row with ``lang`` NULL.
+    With ``rejects``, the records that ingest drops go to a quarantine table there.
+
+    The report is read back from the written table, not from the archives; the total is the row with ``lang`` NULL.
     """
     write_clean_posts(ops.clean_posts(raw), out, partition_by)
+    if rejects:
+        write_rejects(raw, rejects)
     posts = spark.read.parquet(out)
     return posts.rollup("lang").agg(F.count(F.lit(1)).alias("posts")).orderBy(F.asc_nulls_last("lang"))
 
@@ -285,7 +300,7 @@ DROP_EMPTY_TEXT_SQL = f"SELECT * FROM ({CLEAN_TEXT_SQL}) WHERE text_clean <> ''"
 
 
 def drop_null_text(spark: SparkSession, root: str) -> DataFrame:
-    return ops.drop_null_text(ingest_posts(spark, root)).select("tweet_id", "text_clean", "lang")
+    return ops.drop_null_text(valid_posts(spark, root)).select("tweet_id", "text_clean", "lang")
 
 
 DROP_NULL_TEXT_SQL = f"""
@@ -296,7 +311,7 @@ SELECT tweet_id, text_clean, lang FROM ({CLEAN_RECORDS_SQL}) WHERE text_clean IS
 def preview_posts(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` clean posts by (tweet_id, text_clean, lang), numbered from 1."""
     first = (
-        ingest_posts(spark, root)
+        valid_posts(spark, root)
         .select("tweet_id", "text_clean", "lang")
         .orderBy("tweet_id", "text_clean", "lang")
         .limit(n)
@@ -352,7 +367,7 @@ def language_distribution_of(posts: DataFrame) -> DataFrame:
 
 
 def language_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return language_distribution_of(ingest_posts(spark, root))
+    return language_distribution_of(valid_posts(spark, root))
 
 
 LANGUAGE_DISTRIBUTION_SQL = f"""
@@ -361,10 +376,10 @@ SELECT lang, count(*)::BIGINT AS posts FROM ({CLEAN_RECORDS_SQL}) GROUP BY lang
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Write the quarantine table (rejected records, unchanged, with a reason) and read it back."""
-    path = job_dir(spark, "rejects")
-    write_rejects(raw_records(spark, root), path)
-    return spark.read.parquet(path).select("source_file", "line_no", "reason")
+    """Ingest with a quarantine table (rejected records, unchanged, with a reason) beside the clean one; read it back."""
+    base = job_dir(spark, "ingest")
+    run_ingest(spark, raw_records(spark, root), f"{base}/posts", rejects=f"{base}/rejects")
+    return spark.read.parquet(f"{base}/rejects").select("source_file", "line_no", "reason")
 
 
 INGEST_REJECTS_SQL = f"""

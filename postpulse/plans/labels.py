@@ -133,36 +133,27 @@ WHERE date IS NOT NULL
 def rule_term_hits(spark: SparkSession, root: str) -> DataFrame:
     """Per sentiment rule: posts containing its term, and those it decides.
 
-    All rules are counted in one aggregate over the posts (two conditional
-    counts per rule), then unpivoted to one row per rule; no join of posts
-    with rules.
+    The rules are one constant array. Each post keeps those whose term it
+    contains, and the hits are counted per rule; posts are not joined with
+    rules, and the plan does not grow with them.
     """
-    rules_df = keyword_rules(spark, root)
-    rules = (
-        rules_df.filter(F.col("rule_set") == "sentiment")
-        .select("rule_id", "label", "term")
-        .collect()
+    rules = keyword_rules(spark, root).filter(F.col("rule_set") == "sentiment").select("rule_id", "label", "term")
+    listed = [(n, *r) for n, r in enumerate(rules.distinct().collect())]
+    table = spark.createDataFrame(listed, "n int, rule_id long, label string, term string")
+    if not listed:
+        return table.select("rule_id", "label", "term", F.lit(0).cast("long").alias("posts"), F.lit(0).cast("long").alias("decisive"))
+    constant = F.array(
+        *[F.struct(F.lit(n).alias("n"), F.lit(label).alias("label"), F.lit(term).alias("term")) for n, _, label, term in listed]
+    )
+    found = F.filter(constant, lambda rule: F.col("text_clean").contains(rule["term"]))
+    hits = labelled_records(spark, root).select("sentiment", F.explode(found).alias("rule"))
+    counts = hits.groupBy("rule.n").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(F.col("sentiment") == F.col("rule.label"), 1)).alias("decisive"),
+    )
+    return table.join(counts, "n", "left").select(
+        "rule_id", "label", "term", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("posts", "decisive")]
     )
-    posts = labelled_records(spark, root)
-    aggs = []
-    for i, r in enumerate(rules):
-        hit = F.col("text_clean").contains(r["term"])
-        aggs.append(F.count(F.when(hit, 1)).alias(f"p{i}"))
-        aggs.append(F.count(F.when(hit & (F.col("sentiment") == r["label"]), 1)).alias(f"d{i}"))
-    if not rules:
-        return spark.createDataFrame([], "rule_id long, label string, term string, posts long, decisive long")
-    counts = posts.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(r["rule_id"]).cast("long").alias("rule_id"),
-            F.lit(r["label"]).alias("label"),
-            F.lit(r["term"]).alias("term"),
-            F.col(f"p{i}").cast("long").alias("posts"),
-            F.col(f"d{i}").cast("long").alias("decisive"),
-        )
-        for i, r in enumerate(rules)
-    ]
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 RULE_TERM_HITS_SQL = f"""

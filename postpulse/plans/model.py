@@ -59,8 +59,8 @@ def build_vocabulary(spark: SparkSession, root: str, size: int = 1000, min_df: i
     """The vocabulary table (at most ``size`` rows, stored once); an error when it is empty."""
     from postpulse.plans.workspace import materialize
 
-    tokens = ops.tokenize(training_rows(spark, root), RECORD_KEY)
-    vocabulary = materialize(ops.build_vocabulary(tokens, RECORD_KEY, size, min_df), "vocabulary")
+    counts = ops.term_counts(training_rows(spark, root), [])
+    vocabulary = materialize(ops.build_vocabulary(counts, size, min_df), "vocabulary")
     ops.vocabulary_terms(vocabulary.limit(1))
     return vocabulary
 
@@ -74,9 +74,8 @@ WHERE doc_freq >= 5 ORDER BY total DESC, term LIMIT 1000
 
 
 def vectorize(spark: SparkSession, root: str) -> DataFrame:
-    tokens = ops.tokenize(training_rows(spark, root), RECORD_KEY)
-    vocabulary = ops.build_vocabulary(tokens, RECORD_KEY)
-    return ops.vectorize(tokens, vocabulary, RECORD_KEY)
+    counts = ops.term_counts(training_rows(spark, root), RECORD_KEY)
+    return ops.vectorize(counts, ops.build_vocabulary(counts), RECORD_KEY)
 
 
 VECTORIZE_SQL = f"""
@@ -110,16 +109,17 @@ def train_and_store(
     """Sample, split, fit, store the model and the held-out predictions.
 
     Returns the fitted model and the held-out rows (``keep`` columns plus
-    text). Writes ``out/model``, ``out/predictions`` (tweet_id, sentiment,
-    prediction, label) and ``out/metrics`` (held-out accuracy and weighted
-    F1).
+    text). Writes ``out/model``, ``out/heldout`` (``keep`` columns, label and
+    prediction), from it ``out/predictions`` (tweet_id, sentiment, prediction,
+    label), and ``out/metrics`` (held-out accuracy and weighted F1).
     """
     sample = rows if fraction >= 1.0 else ops.sample_posts(rows, fraction, seed, keys)
     train, test = ops.split_train_test(sample, (0.8, 0.2), seed, keys)
     model = ops.fit_classifier(train, idf=idf)
     ops.save_model(model, f"{out}/model")
-    preds = ops.predict(model, test, keep)
-    preds.select(*PREDICTION_COLUMNS).write.mode("overwrite").parquet(f"{out}/predictions")
+    ops.predict(model, test, keep).write.mode("overwrite").parquet(f"{out}/heldout")
+    heldout = spark.read.parquet(f"{out}/heldout")
+    heldout.select(*PREDICTION_COLUMNS).write.mode("overwrite").parquet(f"{out}/predictions")
     stored = spark.read.parquet(f"{out}/predictions")
     M.holdout_summary(stored).write.mode("overwrite").parquet(f"{out}/metrics")
     return model, test
@@ -151,8 +151,25 @@ def predict_sentiment(spark: SparkSession, root: str, seed: int = 42) -> DataFra
     """Train on the training part of all labelled posts and predict the rest."""
     out = job_dir(spark, "full_model")
     keep = (*RECORD_KEY, "tweet_id", "sentiment")
-    model, test = train_and_store(spark, training_rows(spark, root), out, 1.0, seed, keep=keep)
-    return ops.predict(model, test, keep)
+    train_and_store(spark, training_rows(spark, root), out, 1.0, seed, keep=keep)
+    return spark.read.parquet(f"{out}/heldout").select(*keep, "label", "prediction")
+
+
+def write_evaluation(spark: SparkSession, predictions: DataFrame, out: str) -> DataFrame:
+    """Evaluate a predictions table: write its reports under ``out`` and return the one-row summary.
+
+    The reports are ``label_mapping``, ``per_class`` and ``confusion_matrix``.
+    A table without a label column is refused before anything is written.
+    """
+    M.require_columns(predictions)
+    reports = {
+        "label_mapping": M.label_mapping(predictions),
+        "per_class": M.per_class_metrics(predictions),
+        "confusion_matrix": M.confusion_matrix(predictions),
+    }
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{out}/{name}")
+    return M.evaluation_summary(predictions)
 
 
 def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:

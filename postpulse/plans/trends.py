@@ -280,23 +280,23 @@ def late_archive_report(spark: SparkSession, root: str, late_hours: float = 24.0
     """Per archive: kept posts, and those posted more than ``late_hours`` before it arrived.
 
     Arrival is the archive's modification time in the storage listing. The
-    listing has one row per file; the per-file counts are aggregated before
-    the join, so only one row per archive crosses it.
+    listing has one row per file. Posts are counted per archive and posting
+    time before the join, so only those counts cross it.
     """
     from postpulse.functions.text import clock_seconds
     from postpulse.sources.tables import source_files
 
-    posts = labelled_records(spark, root)
+    posts = labelled_records(spark, root).select("source_file", clock_seconds("created_at").alias("_posted"))
     listing = source_files(spark, root).select(
         F.col("path").alias("source_file"),
         clock_seconds(F.date_format("modified_at", "yyyy-MM-dd HH:mm:ss")).alias("_arrived"),
     )
-    per_file = posts.select("source_file", clock_seconds("created_at").alias("_posted"))
-    joined = per_file.join(listing, "source_file", "left")
+    counts = posts.groupBy("source_file", "_posted").agg(F.count(F.lit(1)).alias("_n"))
+    joined = counts.join(listing, "source_file", "left")
     late = (F.col("_arrived") - F.col("_posted")) / 3600.0 > late_hours
     return joined.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.count(F.when(late, 1)).alias("late_posts"),
+        F.sum("_n").alias("posts"),
+        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_posts"),
     ).withColumn("late_share", F.col("late_posts") / F.col("posts"))
 
 

@@ -92,14 +92,14 @@ def read_raw_posts(
         for i, name in enumerate(RAW_FIELDS)
     ]
     if with_line_numbers:
-        df = _number_records(df)
+        df = number_records(df)
     else:
         df = df.withColumn("line_no", F.lit(None).cast("long"))
     records = df.select("source_file", "line_no", *cols)
     return records.repartition(partitions) if partitions else records
 
 
-def _number_records(df: DataFrame) -> DataFrame:
+def number_records(df: DataFrame) -> DataFrame:
     """Add ``line_no``, the 1-based record number within each file.
 
     An archive is never split, so its records are read in order by one task

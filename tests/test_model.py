@@ -51,10 +51,19 @@ def test_word_tokens_match_mllib(spark):
     assert ours == theirs
 
 
+def test_terms_are_counted_inside_the_row(spark):
+    df = spark.createDataFrame([(1, "b a b"), (2, " "), (3, None), (4, " a")], "doc int, text_clean string")
+    counts = ops.term_counts(df, ["doc"])
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2), (4, "", 1), (4, "a", 1)]
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    vocabulary = ops.build_vocabulary(counts, 10, 1).orderBy("index").collect()
+    assert [tuple(r) for r in vocabulary] == [("a", 0, 2, 2), ("b", 1, 1, 2), ("", 2, 1, 1)]
+
+
 def test_empty_vocabulary_is_an_error(spark):
-    tokens = spark.createDataFrame([(1, 0, "a")], "doc long, position int, token string")
+    counts = spark.createDataFrame([("a", 1)], "token string, count long")
     with pytest.raises(ValueError, match="vocabulary is empty"):
-        ops.vocabulary_terms(ops.build_vocabulary(tokens, ["doc"], 10, 5))
+        ops.vocabulary_terms(ops.build_vocabulary(counts, 10, 5))
 
 
 def test_full_training_beats_majority_and_reloads(spark, rows, tmp_path):

@@ -10,7 +10,7 @@ def _plan(df) -> str:
 
 
 def test_ingest_is_narrow_and_cleans_once(spark, sf001):
-    df = ingest.ingest_posts(spark, sf001)
+    df = ingest.valid_posts(spark, sf001)
     df.collect()  # the adaptive plan shows its code-generated stages once it has run
     plan = _plan(df).split("== Initial Plan ==")[0]
     # At most the round-robin spread of a single-split input; no keyed shuffle.

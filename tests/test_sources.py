@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from postpulse.operators import ingest
+from postpulse.plans.ingest import run_ingest
 from postpulse.plans.storage import audit_paths
 from postpulse.sources.files import discover_files, list_files
 from postpulse.sources.raw import read_raw_posts
@@ -121,3 +122,14 @@ def test_counts_outside_the_long_range_are_zero(spark):
     cases = [("9223372036854775807", 2**63 - 1), ("9223372036854775808", 0), ("-9223372036854775809", 0), ("1e30", 0), (" 12.9 ", 12)]
     df = spark.createDataFrame(cases, "written string, count long")
     assert df.filter(parse_count("written") != df["count"]).count() == 0
+
+
+def test_ingest_job_overwrites_table_rejects_and_reports(spark, archive_root, tmp_path):
+    out, rejects = str(tmp_path / "posts"), str(tmp_path / "rejects")
+    for _ in range(2):
+        report = run_ingest(spark, read_raw_posts(spark, archive_root), out, rejects=rejects)
+        kept = spark.read.parquet(out).count()
+        assert {r["lang"]: r["posts"] for r in report.collect()} == {"en": kept, None: kept}
+        reasons = [r["reason"] for r in spark.read.parquet(rejects).collect()]
+        assert kept + len(reasons) == read_raw_posts(spark, archive_root).count()
+        assert sorted(reasons) == ["bad_id", "bad_language", "bad_language", "empty_text", "short_record"]
