@@ -439,24 +439,29 @@ def merge_latest(existing: DataFrame, updates: DataFrame) -> DataFrame:
     return ops.latest_posts(existing.unionByName(updates, allowMissingColumns=True))
 
 
-def upsert_into(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
+def upsert_into(spark: SparkSession, table: str, updates: DataFrame, buckets: int = 64) -> DataFrame:
     """Merge ``updates`` into the latest-version table at ``table`` by tweet_id.
 
     Older versions are replaced and new ids inserted; merging the same
-    versions again leaves the table unchanged. The merged table is written
-    to a fresh folder first, so the table being read is never overwritten
-    while it is read.
+    versions again leaves the table unchanged. The table is partitioned into
+    ``buckets`` by id, a number that must stay the same for the life of a
+    table. Only buckets that have updates are read and rewritten; the others
+    keep their files. The merged buckets are stored in a job folder first, so
+    a failure while they replace the old ones leaves a complete copy there.
     """
     from postpulse.plans.workspace import materialize
 
-    exists = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
-    fs = exists.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(exists):
-        merged = materialize(merge_latest(spark.read.parquet(table), updates), "latest_posts_merge")
+    updates = updates.withColumn("bucket", F.pmod(F.xxhash64("tweet_id"), F.lit(buckets)).cast("int"))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        touched = [row["bucket"] for row in updates.select("bucket").distinct().collect()]
+        stored = spark.read.schema(updates.schema).parquet(table)
+        merged = materialize(merge_latest(stored.filter(F.col("bucket").isin(touched)), updates), "latest_posts_merge")
     else:
         merged = ops.latest_posts(updates)
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    writer = merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket").parquet(table)
+    return spark.read.schema(updates.schema).parquet(table).drop("bucket")
 
 
 UPSERT_LATEST_POSTS_SQL = f"""
