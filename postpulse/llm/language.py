@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 WINDOW = 192
 WIDTHS = (2, 3, 4)
 FILTERS = 12
-#: Labelled documents per language that the network learns from, and windows of each.
-SAMPLE_PER_LANGUAGE = 1200
+#: Labelled documents per language that the network learns from, and windows of each. Up to
+#: 1000, Spark cuts each task's rows down to the sample before it brings a language together.
+SAMPLE_PER_LANGUAGE = 1000
 WINDOWS_PER_TEXT = 3
 EPOCHS = 8
 UNKNOWN = "und"
