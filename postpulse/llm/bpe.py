@@ -29,8 +29,8 @@ _KEEPS_SPACE = re.compile(
 #: The same for tokenizers that drop white space.
 _DROPS_SPACE = re.compile(rf"[{_LETTER}]++(?=[{_MARK}{_SPACE}]|\Z)|[{_MARK}]++(?=[{_LETTER}{_SPACE}]|\Z)|[^{_SPACE}]+")
 
-#: Characters of remembered words per Python worker.
-_MEMORY = 8_000_000
+#: Characters of remembered words per Python worker, which take about 350 MB.
+_MEMORY = 16_000_000
 
 
 def tokenizer_definition(path: str) -> str:
@@ -82,7 +82,7 @@ class Encoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
     """The worker's encoder, kept between tasks."""
     return Encoder(definition)
