@@ -153,15 +153,12 @@ def train_quality_model(labelled: DataFrame, sample: int = SAMPLE) -> QualityMod
     The sample is drawn by a hash of doc_id. Rows without text or label are left out;
     without any usable row there is no model (None).
     """
-    rows = (
-        labelled.filter("text is not null and quality in (0, 1)")
-        .select("text", "quality", F.xxhash64("doc_id").alias("hash"))
-        .orderBy("hash", "text")
-        .limit(sample)
-        .toArrow()
-    )
-    if not rows.num_rows:
+    usable = labelled.filter("text is not null and quality in (0, 1)").withColumn("hash", F.xxhash64("doc_id"))
+    # the bound is found from the hashes alone, so that only texts of the sample are shuffled
+    bound = usable.select("hash").orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    if bound is None:
         return None
+    rows = usable.filter(F.col("hash") <= bound).orderBy("hash", "text").limit(sample).select("text", "quality").toArrow()
     return QualityModel(rows["text"].to_pylist(), rows["quality"].to_numpy().astype(np.float64))
 
 
