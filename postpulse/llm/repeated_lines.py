@@ -19,7 +19,9 @@ from pyspark.sql.window import Window
 
 from postpulse.plans.workspace import materialize
 
-#: Shorter lines, such as headings and list items, repeat by chance and always stay.
+#: Shorter lines, such as list marks and single words, repeat by chance and always stay.
+EXACT_CHARS = 10
+#: Shorter lines go only if they repeat exactly: one edit can make another statement of them.
 MIN_CHARS = 30
 BLOCK = 32
 #: Lines of a join side that is sent to every task; a larger one is shuffled.
@@ -29,10 +31,11 @@ BROADCAST_LINES = 1_000_000
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with repeated lines taken out of ``text``.
 
-    A line of at least ``MIN_CHARS`` characters goes if an equal line or one within a
-    single edit (a character put in, left out or replaced) stands earlier: in a document
-    with a smaller doc_id, or further up in the same one. Lines end with a newline; the
-    others stay as they are, in their order. A text whose lines all go becomes empty, and
+    A line of at least ``EXACT_CHARS`` characters goes if an equal line stands earlier: in
+    a document with a smaller doc_id, or further up in the same one. Of two lines of at
+    least ``MIN_CHARS`` characters the later one also goes if they are within a single edit
+    (a character put in, left out or replaced). Lines end with a newline; the others stay
+    as they are, in their order. A text whose lines all go becomes empty, and
     null stays null. Rows with a null doc_id come first; rows with the same doc_id and
     text are one document and are treated alike. An empty table stays empty.
     """
@@ -64,17 +67,18 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     ``hash`` and ``head`` together tell lines apart. The compared ends have 15, 30, 60 ...
     characters, at most half the line; a line at the lower bound of such a class also gives
-    the ends of the class below, for partners that are one character shorter.
+    the ends of the class below, for partners that are one character shorter. Lines that
+    only count when they repeat exactly have no ends.
     """
     place = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), F.col("number").alias("line"))
     lines = docs.select("doc_id", "text", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.withColumn("n", F.length("line")).filter(F.col("n") >= MIN_CHARS)
+    lines = lines.withColumn("n", F.length("line")).filter(F.col("n") >= EXACT_CHARS)
     size = F.lit(MIN_CHARS // 2) * F.pow(F.lit(2), F.floor(F.log2(F.col("n") / MIN_CHARS) + 1e-9)).cast("int")
 
     def ends(size: Column) -> list[Column]:
         return [F.xxhash64(size, F.substring("line", F.lit(1), size)), F.xxhash64(-size, F.substring("line", -size, size))]
 
-    lines = lines.withColumn("size", size.cast("int"))
+    lines = lines.withColumn("size", F.greatest(size.cast("int"), F.lit(MIN_CHARS // 2)))
     size = F.col("size")
     own, below = F.array(*ends(size)), F.array(*ends((size / 2).cast("int")))
     both = (F.col("n") == 2 * size) & (size > MIN_CHARS // 2)
@@ -83,7 +87,7 @@ def _lines(docs: DataFrame) -> DataFrame:
         "line",
         F.xxhash64("line").alias("hash"),
         F.xxhash64("n", F.substring("line", F.lit(2), size)).alias("head"),
-        F.when(both, F.concat(own, below)).otherwise(own).alias("ends"),
+        F.when(F.col("n") < MIN_CHARS, F.array().cast("array<bigint>")).when(both, F.concat(own, below)).otherwise(own).alias("ends"),
     )
 
 
@@ -98,7 +102,7 @@ def _near_earlier(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     ends = occurrences.select("hash", "head", F.explode("ends").alias("end"))
     candidates = materialize(_sharing(ends, "end").select("hash", "head").distinct(), "line-candidates")
     few = candidates.count() <= BROADCAST_LINES
-    texts = _lines(docs).join(F.broadcast(candidates) if few else candidates, ["hash", "head"], "left_semi")
+    texts = _lines(docs).filter(F.length("line") >= MIN_CHARS).join(F.broadcast(candidates) if few else candidates, ["hash", "head"], "left_semi")
     lines = texts.groupBy("hash", "head").agg(F.min(F.struct("place", "line")).alias("first")).select("hash", "head", "first.*")
 
     # A block is compared as it stands, and as the block of a line that has one more character in it.

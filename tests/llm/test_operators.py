@@ -20,7 +20,7 @@ from postpulse.llm.language import UNKNOWN, predict_language, train_language_net
 from postpulse.llm.near_duplicates import near_duplicate_classes
 from postpulse.llm.packing import best_fit, pack_documents
 from postpulse.llm.quality import score_quality, train_quality_model
-from postpulse.llm.repeated_lines import MIN_CHARS, mark_repeated_lines, without_repeated_lines
+from postpulse.llm.repeated_lines import EXACT_CHARS, MIN_CHARS, mark_repeated_lines, without_repeated_lines
 from postpulse.llm.repeated_passages import remove_repeated_passages
 from postpulse.llm.suffixes import sort_suffixes
 from postpulse.llm.token_table import read_token_table, with_checksum, write_token_table
@@ -161,7 +161,7 @@ def within_one_edit(a: str, b: str) -> bool:
 
 
 def test_repeated_lines(spark, empty):
-    base = [prose(n, n) for n in (6, 8, 15, 40)] + ["x" * 30, "y" * 60, "z" * 64]
+    base = [prose(n, n) for n in (2, 4, 6, 8, 15, 40)] + ["x" * 30, "y" * 60, "z" * 64]
     lines = [
         change for line in base for at in (0, 14, 15, len(line) // 2, len(line) - 1)
         for change in (line, line[:at] + line[at + 1 :], line[:at] + "#" + line[at:], line[:at] + "#" + line[at + 1 :], line[:at] + "##" + line[at:])
@@ -173,14 +173,21 @@ def test_repeated_lines(spark, empty):
     for k, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < MIN_CHARS or not any(within_one_edit(line, other) for other in earlier):
+            near = len(line) >= MIN_CHARS and any(len(other) >= MIN_CHARS and within_one_edit(line, other) for other in earlier)
+            if not near and (len(line) < EXACT_CHARS or line not in earlier):
                 kept.append(line)
-            if len(line) >= MIN_CHARS:
-                earlier.append(line)
+            earlier.append(line)
         assert found[k]["text"] == (None if text is None else "\n".join(kept))
     assert without_repeated_lines(empty).columns == empty.columns and without_repeated_lines(empty).count() == 0
 
 
+def test_short_notices_are_repeated_lines(spark):
+    notices = "All rights reserved.\nLicensed under CC BY-NC 4.0."
+    rows = [(1, f"{prose(9, 1)}\n{notices}"), (2, f"{notices}\n{prose(9, 2)}\nNo."), (3, f"No.\nAll rights reserved!\n{prose(9, 3)}")]
+    found = by_id(without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[k]["text"] for k in (1, 2, 3)] == [rows[0][1], f"{prose(9, 2)}\nNo.", rows[2][1]]
+
+
 def test_contamination(spark, docs, empty):
     items = [(0, prose(12, 3)), (1, prose(14, 99)), (2, None), (3, ""), (4, "one two"), (5, ", ".join(prose(6000, 1).split()[3000:3060]))]
     items = spark.createDataFrame(items, "item_id long, text string")
