@@ -37,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each class of near duplicates."""
-    others = near_duplicate_classes(docs).filter("doc_id <> class_id").select("doc_id").distinct()
+    others = near_duplicate_classes(docs, count_links=False).filter("doc_id <> class_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -4,7 +4,8 @@ A document's MinHash values are dealt to several trees, each of which files it u
 prefixes of its values. Documents that share a long prefix are very similar; the prefix
 is shortened until documents at the threshold meet in some tree with the wanted recall.
 What already hangs together isn't compared again: only pairs from different classes go
-on, and each is verified on the exact sets of shingles.
+on, and each is verified on the exact sets of shingles. Once the classes stand, all pairs
+inside each class are compared to count the links of every document.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ LONGEST_PREFIX = 8
 SHORTER_BY = 2
 #: Share of the pairs at exactly the threshold that must meet; more similar pairs meet more often.
 RECALL = 0.995
+#: Members of a class that are compared with each other at once: bytes of their shingles, each with some more for its row.
+BLOCK_BYTES = 2 << 20
+ROW_BYTES = 512
 
 _rng = np.random.default_rng(4242)
 _MULTIPLIERS = _rng.integers(1, 2**63, (TREES, LONGEST_PREFIX), dtype=np.uint64) | np.uint64(1)
@@ -60,14 +64,15 @@ def prefixes(texts: list[str | None], lengths: list[int]) -> tuple[np.ndarray, l
     return keys.reshape(len(texts), -1), marks
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, count_links: bool = True) -> DataFrame:
     """The class of near duplicates of every row of ``docs`` (doc_id, text).
 
     Two documents are linked if at least ``similarity`` of their five-word shingles are
     common (Jaccard); case and punctuation don't count. A class is all that hangs together
     by links. Returns doc_id, class_id (the smallest doc_id of the class), class_size
-    (rows) and n_links: links found between the document's text and other texts. Inside a
-    class only as many links are looked for as connect it.
+    (rows) and n_links: how many other texts of the class the document's text is linked to,
+    where texts of the same words are one. Counting compares all pairs of a class;
+    without ``count_links`` that is left out, and so is n_links.
 
     Null texts and texts without words are classes of their own, as are rows with a null
     doc_id. Rows that repeat a doc_id count as one document. An empty table gives no rows.
@@ -118,23 +123,84 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         links = found if links is None else links.union(found)
         classes = connected_components(links).select("node", F.col("component").alias("class"))
 
-    n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    named = (
-        nodes.select("words", "node")
-        .join(classes, "node", "left")
-        .join(n_links, "node", "left")
-        .select("words", F.coalesce("class", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
-    placed = materialize(
-        signed.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("words")).alias("words"))
-        .join(named, "words", "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
-        "near-duplicates",
-    )
+    named = nodes.select("words", "node").join(classes, "node", "left")
+    columns = [F.coalesce("class", "node").alias("class_id")]
+    if count_links:
+        named = named.join(_link_counts(classes, sets, similarity), "node", "left")
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    placed = signed.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("words")).alias("words")).join(named.select("words", *columns), "words", "left")
+    columns = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    placed = materialize(placed.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), *columns), "near-duplicates")
     sizes = placed.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
     return placed.join(sizes, "class_id", "left").select(
-        "doc_id", "class_id", F.coalesce("class_size", F.lit(1)).alias("class_size"), "n_links"
+        "doc_id", "class_id", F.coalesce("class_size", F.lit(1)).alias("class_size"), *(["n_links"] if count_links else [])
+    )
+
+
+def _link_counts(classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """How many others of its class each node of ``classes`` (node, class) is linked to: node, n_links.
+
+    The members of a large class are dealt to blocks, and every two blocks are a group of
+    their own, so many tasks share the pairs of one class.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, second in _block_pairs(batches):
+            nodes, linked = _linked(first, second or first, similarity)
+            if second:
+                found = [(nodes[0], linked.sum(1)), (nodes[1], linked.sum(0))]
+            else:
+                np.fill_diagonal(linked, False)
+                found = [(nodes[0], linked.sum(1))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)], names=["node", "n_links"])
+
+    members = classes.join(sets, "node")
+    weight = F.sum(F.length("shingles") + ROW_BYTES)
+    large = members.groupBy("class").agg(F.ceil(weight / BLOCK_BYTES).alias("blocks")).filter("blocks > 1")
+    pairs = (
+        members.join(F.broadcast(large), "class", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("class", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "shingles")
     )
+    pairs = pairs.repartition("class", "low", "high").sortWithinPartitions("class", "low", "high", "block", "node")
+    return pairs.mapInArrow(count, "node long, n_links long").groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+    """The members (node, shingles) of every two blocks of a sorted partition; the second list is empty for a block with itself."""
+    key, blocks = None, ([], [])
+    for batch in batches:
+        columns = (batch.column(c).to_pylist() for c in ("class", "low", "high", "block", "node"))
+        for *own, block, node, shingles in zip(*columns, batch.column("shingles")):
+            if own != key:
+                if key:
+                    yield blocks
+                key, blocks = own, ([], [])
+            blocks[block != own[1]].append((node, np.frombuffer(shingles.as_buffer(), np.uint64)))
+    if key:
+        yield blocks
+
+
+def _linked(first: list, second: list, similarity: float) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct nodes of both lists, and which of the first are linked to which of the second."""
+    left, right = (np.array([len(x) for _, x in own]) for own in (first, second))
+    names, place = np.unique(np.concatenate([x for _, x in first + second]), return_inverse=True)
+    own, other = place[: left.sum()], place[left.sum() :]
+    ends, begins = np.cumsum(left), np.cumsum(right) - right
+    linked = np.zeros((len(first), len(second)), bool)
+    held = np.zeros(len(names), np.int32)
+    for k, (size, end) in enumerate(zip(left, ends)):
+        held[own[end - size : end]] = 1
+        common = np.add.reduceat(held[other], begins)
+        linked[k] = (common >= similarity * (size + right - common)) & (common > 0)
+        held[own[end - size : end]] = 0
+    # rows that repeat a doc_id stand next to each other and are one node
+    nodes = [np.array([node for node, _ in x]) for x in (first, second)]
+    starts = [np.flatnonzero(np.append(True, x[1:] != x[:-1])) for x in nodes]
+    linked = np.logical_or.reduceat(np.logical_or.reduceat(linked, starts[0], axis=0), starts[1], axis=1)
+    return [x[at] for x, at in zip(nodes, starts)], linked
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:

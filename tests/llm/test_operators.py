@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from postpulse.llm import near_duplicates
 from postpulse.llm.article_text import article_text, extract_article_text
 from postpulse.llm.bpe import Encoder, tokenizer_definition
 from postpulse.llm.components import connected_components
@@ -136,17 +137,31 @@ def test_suffix_sort():
 def test_near_duplicates(docs, empty):
     words = [re.findall(r"[^\W_]+", (t or "").lower()) for t in odd_texts()]
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in words]
-    want = list(range(len(sets)))
+    want, linked = list(range(len(sets))), [set() for _ in sets]
     for b in range(len(sets)):
         for a in range(b):
             if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 old, new = sorted((want[a], want[b]), reverse=True)
                 want = [new if c == old else c for c in want]
+                if words[a] != words[b]:
+                    linked[a].add(tuple(words[b]))
+                    linked[b].add(tuple(words[a]))
     found = by_id(near_duplicate_classes(docs))
     assert [found[k]["class_id"] for k in range(len(sets))] == want
+    assert [found[k]["n_links"] for k in range(len(sets))] == [len(x) for x in linked]
     assert near_duplicate_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [near_duplicates.BLOCK_BYTES, 9000])
+def test_every_link_of_a_large_class_counts(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
+    text = prose(200, 8).split()
+    rows = [(k, " ".join([*text[: 5 * k], f"own{k}", *text[5 * k :]])) for k in range(30)]
+    rows += [(30, rows[3][1].replace(" ", ", ")), (3, rows[3][1]), (31, prose(200, 9))]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in found) == sorted((k, 31 if k == 31 else 0, 0 if k == 31 else 29) for k, _ in rows)
+
+
 def test_connected_components(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 55), (7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
