@@ -3,7 +3,8 @@
 Markup is stripped so that every block of a page becomes a line, and blocks that are
 menus, notices, adverts and the like become blank lines. The lengths of the lines,
 summed over a sliding window, surge where the article begins and dive where it ends;
-all blocks between these points are the text.
+all blocks between these points are the text. Article elements only add weight: text
+inside them and text outside counts by the share of the page's text that stands there.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Lines whose lengths are summed, and the sum at which an unmarked article begins.
+#: Lines whose lengths are summed, and the sum at which an article begins.
 WINDOW_LINES = 3
 SURGE = 80
 
@@ -45,19 +46,39 @@ _OFF = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|dis
 
 
 def _is_aside(name: str, attributes: str) -> bool:
-    if name in _ASIDE:
-        return True
+    plain = not attributes or name in ("html", "body", "article", "main")
+    return name in _ASIDE or not plain and bool(_OFF.search(attributes))
+
+
+def _is_named_aside(name: str, attributes: str) -> bool:
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    return bool(_OFF.search(attributes)) or any(_ASIDE_NAME.search("".join(m)) for m in _NAMES.findall(attributes))
+    return any(_ASIDE_NAME.search("".join(m)) for m in _NAMES.findall(attributes))
 
 
 def page_lines(html: str) -> list[tuple[str, bool, int]]:
-    """The blocks of a page in order: text, whether it stands in a marked article, and characters outside links."""
+    """The blocks of a page in order: text, whether it stands in a marked article, and characters outside links.
+
+    A block whose name speaks of something else is left out, unless it holds most of the text
+    and enough for an article to begin.
+    """
     html = _HIDDEN.sub(" ", html)
+    kept: set[int] = set()
+    while True:
+        lines, held = _lines(html, kept)
+        largest = max(held, key=held.get, default=None)
+        if largest is None or held[largest] < SURGE or 2 * held[largest] <= sum(held.values()) + sum(size for *_, size in lines):
+            return lines
+        kept.add(largest)
+
+
+def _lines(html: str, kept: set[int]) -> tuple[list[tuple[str, bool, int]], dict[int, int]]:
+    """The blocks, and the characters outside links in each block left out for its name, by its place; those in ``kept`` stay."""
     lines: list[tuple[str, bool, int]] = []
-    open_tags: list[tuple[str, bool, bool, bool]] = []  # name; aside, article and link from there on
-    aside = article = link = False
+    held: dict[int, int] = {}
+    open_tags: list[tuple[str, int, bool, bool]] = []  # name; aside, article and link from there on
+    aside = 0  # the end of the tag that opened a block left out for its name, or -1 in one that is never text
+    article = link = False
     parts: list[str] = []
     linked = 0
 
@@ -75,6 +96,8 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
             text = html[at : tag.start()]
             parts.append(text)
             linked += len(text) if link else 0
+        elif aside > 0 and not link:
+            held[aside] = held.get(aside, 0) + len(html[at : tag.start()].strip())
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
@@ -94,29 +117,43 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
         else:
             was_aside = aside
             inside = name in ("article", "main") or bool(tag[3] and _ARTICLE.search(f" {tag[3]}"))
-            open_tags.append((name, aside or _is_aside(name, tag[3]), article or inside, link or name == "a"))
+            if _is_aside(name, tag[3]):
+                aside = -1
+            elif not aside and at not in kept and _is_named_aside(name, tag[3]):
+                aside = at
+            open_tags.append((name, aside, article or inside, link or name == "a"))
             if open_tags[-1][1] and not was_aside:
                 end_block()
                 lines.extend([("", False, 0)] * WINDOW_LINES)
-        _, aside, article, link = open_tags[-1] if open_tags else ("", False, False, False)
+        _, aside, article, link = open_tags[-1] if open_tags else ("", 0, False, False)
     if not aside and at < len(html):
         parts.append(html[at:])
     end_block()
-    return lines
+    return lines, held
 
 
 def article_text(html: str | None) -> str:
     """The blocks of the article of a page, one to a line; empty if there is none."""
     lines = page_lines(html or "")
-    marked = any(inside for _, inside, _ in lines)
-    sizes = np.array([len(text) if inside else 0 for text, inside, _ in lines] if marked else [size for *_, size in lines])
+    inside = np.array([inside for _, inside, _ in lines], bool)
+    sizes = np.array([size for *_, size in lines], float)
     if not sizes.sum():
-        return ""
-    sums = np.convolve(sizes, np.ones(WINDOW_LINES, int))[WINDOW_LINES - 1 :]  # of each line and those after it
-    high = np.flatnonzero((sums >= (1 if marked else min(SURGE, sums.max()))) & (sizes > 0))
-    surge = high[0]
-    dive = np.flatnonzero(sizes)[-1] if marked else high[-1] + np.flatnonzero(sizes[high[-1] : high[-1] + WINDOW_LINES])[-1]
-    return "\n".join(text for text, inside, _ in lines[surge : dive + 1] if text and (inside or not marked))
+        # an article of nothing but links is still one
+        sizes = np.array([len(text) if inside else 0 for text, inside, _ in lines], float)
+        if not sizes.sum():
+            return ""
+    share = sizes[inside].sum() / sizes.sum()
+    weighted = [sizes * inside * share, sizes * ~inside * (1 - share)]
+    sums = [np.convolve(own, np.ones(WINDOW_LINES))[WINDOW_LINES - 1 :] for own in weighted]  # of each line and those after it
+    least = min(SURGE, np.max(sums))
+    ends = []
+    for own, total in zip(weighted, sums):
+        high = np.flatnonzero((total >= least) & (own > 0))
+        if len(high):
+            ends += [high[0], high[-1] + np.flatnonzero(own[high[-1] : high[-1] + WINDOW_LINES])[-1]]
+            if own is weighted[0] and share > 0.5:
+                ends += np.flatnonzero(inside).tolist()  # short lines at the ends of the element belong to it
+    return "\n".join(text for text, *_ in lines[min(ends) : max(ends) + 1] if text)
 
 
 def extract_article_text(pages: DataFrame) -> DataFrame:

@@ -244,5 +244,10 @@ def test_article_text(spark):
     assert article_text(page) == "Title & more\nFirst block here. Next\nSecond."
     plain = f"<ul><li><a href=a>Menu one</a><li><a href=b>Menu two</a></ul><div><p>{prose(40, 1)}</p><p>Short.</p><p>{prose(40, 2)}</p></div><form>Name</form>"
     assert article_text(plain) == f"{prose(40, 1)}\nShort.\n{prose(40, 2)}"
+    teasers = "".join(f"<article><h3>More {k}</h3><p>Read on.</p></article>" for k in range(4))
+    assert article_text(f"<div><p>{prose(60, 1)}</p><p>{prose(60, 2)}</p></div><nav>Menu</nav>{teasers}") == f"{prose(60, 1)}\n{prose(60, 2)}"
+    for name in ("content no-sidebar", "site has-sidebar"):
+        named = f"<div class='{name}'><nav>Menu</nav><article><p>{prose(40, 1)}</p></article><div class=sidebar>Other</div></div><div class=ad>Buy</div>"
+        assert article_text(named) == prose(40, 1)
     rows = spark.createDataFrame([(1, None, None), (2, "u", ""), (2, "u", page)], "page_id long, url string, html string")
     assert sorted(r["n_chars"] for r in extract_article_text(rows).collect()) == [0, 0, len(article_text(page))]
