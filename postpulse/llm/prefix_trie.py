@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.groups import whole_groups
 from postpulse.llm.shingles import mix
 from postpulse.plans.workspace import materialize
 
@@ -127,7 +128,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "cut", "above", "subtree"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in _subtrees(batches, subtree_turns):
+        for whole in whole_groups(batches, "subtree", subtree_turns, "high"):
             yield _measured(whole, shared.value[1])
 
     placed = materialize(paths.mapInArrow(leave, f"{_PATHS}, cut long, above long, subtree long"), "conversation-subtrees")
@@ -208,29 +209,6 @@ def _large_subtrees(paths: DataFrame, subtree_turns: int, table_nodes: int) -> d
     return {c: np.array([row[c] for row in rows], np.int64) for c in kept.columns}
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch], turns: int) -> Iterator[pa.RecordBatch]:
-    """Whole subtrees of a sorted partition, several at once while they are small."""
-    own: list[pa.RecordBatch] = []
-    held, last = 0, None
-    for batch in batches:
-        subtree = batch.column("subtree").to_numpy()
-        before = np.cumsum([0, *batch.column("high").value_lengths().to_pylist()])
-        start = 0
-        for cut in np.flatnonzero(np.diff(subtree, prepend=subtree[0] if last is None else last)):
-            if held + before[cut] - before[start] >= turns:
-                yield _together([*own, batch.slice(start, cut - start)])
-                own, held, start = [], 0, int(cut)
-        own.append(batch.slice(start))
-        held += before[-1] - before[start]
-        last = subtree[-1]
-    if own:
-        yield _together(own)
-
-
-def _together(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
-
-
 def _measured(batch: pa.RecordBatch, table_conv: np.ndarray) -> pa.RecordBatch:
     """The nodes of whole subtrees. ``above`` is the slot of the parent in the table of large subtrees, for their topmost nodes."""
     high, low, size, starts = _flat(batch)

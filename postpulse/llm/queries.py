@@ -1,4 +1,4 @@
-"""Jobs over the corpus tables documents, pages, benchmark and labels of one folder."""
+"""Jobs over the corpus tables documents, pages, benchmark, labels and embeddings of one folder."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from postpulse.llm import (
     repeated_lines,
     repeated_passages,
     token_table,
+    vector_duplicates,
 )
 from postpulse.plans.workspace import job_dir
 from postpulse.sources.tables import table
@@ -83,3 +84,8 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses with the passages that stand in an earlier one too."""
     return repeated_passages.remove_repeated_passages(table(spark, root, "documents")).drop("kept")
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the component that they form."""
+    return vector_duplicates.near_duplicate_vectors(table(spark, root, "embeddings"))

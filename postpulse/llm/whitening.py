@@ -18,10 +18,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from postpulse.llm.vectors import common_length, usable
 from postpulse.plans.workspace import materialize
 
 #: Values in one block of the matrix (8 MB), and most columns in it.
@@ -45,12 +46,6 @@ class Whitening:
         return self.axes / np.sqrt(self.variances)
 
 
-def usable(vector: Column) -> Column:
-    """True for vectors without null, infinite or undefined entries."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(vector.isNotNull() & finite, F.lit(False))
-
-
 def fit_whitening(vectors: DataFrame, column: str = "embedding", components: int = 16) -> Whitening | None:
     """Learn the first ``components`` from the different vectors in ``column``.
 
@@ -58,11 +53,11 @@ def fit_whitening(vectors: DataFrame, column: str = "embedding", components: int
     another length than most. Directions without variance give no component. The sums of
     whole numbers are exact. None if there is no vector.
     """
-    found = vectors.select(F.col(column).alias("vector")).filter(usable(F.col("vector")) & (F.size("vector") > 0))
-    lengths = found.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    if lengths is None:
+    found = vectors.select(F.col(column).alias("vector"))
+    length = common_length(found)
+    if not length:
         return None
-    fitted = _numbered(found.filter(F.size("vector") == lengths["size"]).distinct())
+    fitted = _numbered(found.filter(usable(F.col("vector")) & (F.size("vector") == length)).distinct())
     sums = fitted.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col").alias("sum"), F.count("col").alias("n"))
     totals = sums.orderBy("pos").collect()
     n, total = totals[0]["n"], np.array([row["sum"] for row in totals])
