@@ -104,6 +104,18 @@ def tag_array(column: str = "hashtags") -> Column:
     return F.filter(F.transform(parts, lambda p: F.trim(F.lower(p))), lambda t: is_tag(t))
 
 
+def tag_pairs(posts: DataFrame, keys: Sequence[str], column: str = "hashtags") -> DataFrame:
+    """Posts per ``keys`` and pair of different tags (tag_a before tag_b), and the pair's posts over all keys.
+
+    Pairs are formed inside each row and counted in its task, so no post is shuffled or joined with itself.
+    """
+    tags = posts.select(*keys, F.explode(F.array(F.array_sort(F.array_distinct(tag_array(column))))).alias("_tags"))
+    later = F.transform("_tags", lambda a, i: F.transform(F.slice("_tags", i + 2, F.size("_tags")), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
+    pairs = tags.filter(F.size("_tags") > 1).select(*keys, F.inline(F.flatten(later)))
+    counts = pairs.groupBy(*keys, "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
+    return counts.withColumn("total_posts", F.sum("posts").over(Window.partitionBy("tag_a", "tag_b")))
+
+
 def day_tag_activity(posts: DataFrame, value: str = "retweet_count") -> DataFrame:
     """Per (date, tag): tag occurrences, and ``value`` summed over posts at their first tag.
 

@@ -47,11 +47,9 @@ EMPTY_TEXT = "empty_text"
 
 
 def n_fields() -> Column:
-    """Number of fields of a record of 15 or more fields: 15 plus the present positions after it."""
-    out = F.lit(len(RAW_FIELDS))
-    for i in range(len(RAW_FIELDS) - 1, 14, -1):
-        out = F.when(F.col(RAW_FIELDS[i]).isNull(), F.lit(i)).otherwise(out)
-    return F.when(F.col(RAW_FIELDS[14]).isNotNull(), out)
+    """Width of a record: the place of its last field that is not NULL, counted from 1; 0 without one."""
+    present = [F.when(F.col(name).isNotNull(), F.lit(i + 1)) for i, name in reversed(list(enumerate(RAW_FIELDS)))]
+    return F.coalesce(*present, F.lit(0))
 
 
 def drop_short_records(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from postpulse.plans.workspace import materialize
 
 
 def require_columns(df: DataFrame, columns: Sequence[str] = ("label",)) -> DataFrame:
@@ -131,3 +134,36 @@ def holdout_summary(pred: DataFrame) -> DataFrame:
         (F.sum(F.col("support") * F.col("recall")) / F.sum("support")).alias("accuracy"),
         (F.sum(F.col("support") * F.col("f1")) / F.sum("support")).alias("weighted_f1"),
     )
+
+
+def area_under_pr(scored: DataFrame) -> DataFrame:
+    """Area under the precision-recall curve of every class, each tested against the rest.
+
+    Takes label, sentiment and ``scores``, an array with the score of class c at place c; a higher
+    one makes the class likelier. One row per class that occurs as label: label, sentiment, support
+    and auc_pr. Rows with equal scores enter together. The points are joined by straight lines,
+    from recall 0 at the first point's precision on.
+
+    The running totals need all scores in order. The scores are sorted across the partitions by
+    range; each partition adds up its own rows and starts from the totals of those before it, which are
+    one row per partition and class. No task sees all of a class.
+    """
+    support = scored.groupBy("label").agg(F.min("sentiment").alias("sentiment"), F.count(F.lit(1)).alias("support"))
+    each = scored.select(F.col("label").alias("own"), F.posexplode("scores").alias("class", "score"))
+    right = F.count(F.when(F.col("own") == F.col("class"), 1))
+    points = each.groupBy("class", "score").agg(right.alias("right"), F.count(F.lit(1)).alias("rows"))
+    placed = points.repartitionByRange(F.col("class"), F.desc("score")).withColumn("part", F.spark_partition_id())
+    stored = materialize(placed, "scores")
+    totals = stored.groupBy("class", "part").agg(F.sum("right").alias("right_before"), F.sum("rows").alias("rows_before"))
+    earlier = Window.partitionBy("class").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("class", "part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("right_before", "rows_before")])
+    upto = Window.partitionBy("class", "part").orderBy(F.desc("score"))
+    running = stored.join(before, ["class", "part"]).select(
+        "class", "right", "rows",
+        (F.sum("right").over(upto) + F.col("right_before")).alias("found"),
+        (F.sum("rows").over(upto) + F.col("rows_before")).alias("taken"),
+    )
+    precision = F.col("found") / F.col("taken")
+    last = F.try_divide(F.col("found") - F.col("right"), F.col("taken") - F.col("rows"))
+    area = running.groupBy(F.col("class").cast("double").alias("label")).agg(F.sum(F.col("right") * (precision + F.coalesce(last, precision)) / 2).alias("area"))
+    return support.join(area, "label").select("label", "sentiment", "support", (F.col("area") / F.col("support")).alias("auc_pr"))

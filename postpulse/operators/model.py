@@ -162,6 +162,16 @@ def vectorize(counts: DataFrame, vocabulary: DataFrame, doc_keys: Sequence[str])
     return counts.join(vocab, "token").select(*doc_keys, "index", "count")
 
 
+def tfidf(counts: DataFrame, vocabulary: DataFrame, posts: int | Column, doc_keys: Sequence[str]) -> DataFrame:
+    """Term weights per document, as (keys, index, weight) rows: count * ln((posts + 1) / (doc_freq + 1)).
+
+    Like ``vectorize``, with the same rows; ``posts`` is the number of all documents, empty ones included.
+    """
+    rarity = F.ln((F.lit(posts) + 1) / (F.col("doc_freq") + 1))
+    vocab = F.broadcast(vocabulary.select(F.col("term").alias("token"), "index", rarity.alias("rarity")))
+    return counts.join(vocab, "token").select(*doc_keys, "index", (F.col("count") * F.col("rarity")).alias("weight"))
+
+
 def index_labels(df: DataFrame, column: str = "sentiment") -> DataFrame:
     """Labels numbered 0, 1, 2... by falling frequency, ties by name; as doubles."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("posts"))

@@ -105,6 +105,23 @@ def detect_spikes(daily: DataFrame, value: str = "interactions", sigmas: float =
     return daily.filter(F.col(value) > threshold)
 
 
+def bursts(daily: DataFrame, value: str = "posts", sigmas: float = 2.0) -> DataFrame:
+    """Runs of consecutive dates whose ``value`` is above the threshold of ``detect_spikes``.
+
+    Takes one row per date, without a NULL date. Dates of one run minus their rank are the same day,
+    which names the run. The ranking sees busy dates only, a few per year.
+    """
+    busy = detect_spikes(daily, value, sigmas)
+    run = F.date_sub("date", F.row_number().over(Window.orderBy("date")))
+    return busy.withColumn("_run", run).groupBy("_run").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum(value).cast("long").alias("posts"),
+        F.max_by("date", F.struct(value, -F.unix_date("date"))).alias("peak_date"),
+    ).drop("_run")
+
+
 def top_spikes(spikes: DataFrame, k: int = 3, value: str = "interactions") -> DataFrame:
     """The ``k`` highest spike days, ties by date with NULL last, labelled for display."""
     order = [F.desc(value), F.asc_nulls_last("date")]

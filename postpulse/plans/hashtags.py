@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import post_date
 from postpulse.operators import hashtags as ops
 from postpulse.operators import trends as T
+from postpulse.plans.ingest import clean_records
 from postpulse.plans.labels import LABELLED_RECORDS_SQL, labelled_records
 from postpulse.plans.workspace import materialize
 
@@ -160,3 +162,17 @@ SELECT tag, country, count(*)::BIGINT AS occurrences,
   count(*) / sum(count(*)) OVER (PARTITION BY tag) AS share
 FROM t GROUP BY tag, country
 """
+
+
+def hashtag_pair_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per day that use two hashtags together, for every pair."""
+    return ops.tag_pairs(clean_records(spark, root).select("hashtags", post_date("created_at").alias("date")), ["date"])
+
+
+HASHTAG_PAIR_TREND_SQL = f"""
+WITH used AS (SELECT DISTINCT source_file, line_no, date, tag FROM ({TAGS_SQL})),
+pairs AS (SELECT a.date, a.tag AS tag_a, b.tag AS tag_b, count(*)::BIGINT AS posts
+          FROM used a JOIN used b ON a.source_file = b.source_file AND a.line_no = b.line_no AND a.tag < b.tag
+          GROUP BY ALL)
+SELECT *, (sum(posts) OVER (PARTITION BY tag_a, tag_b))::BIGINT AS total_posts FROM pairs
+"""

@@ -203,8 +203,8 @@ def drop_short_records(spark: SparkSession, root: str) -> DataFrame:
 
 DROP_SHORT_RECORDS_SQL = """
 SELECT source_file, line_no,
-  CAST(CASE WHEN coordinates IS NULL THEN 15 WHEN favorite_count IS NULL THEN 16
-            WHEN extractedts IS NULL THEN 17 ELSE 18 END AS INTEGER) AS n_fields
+  CAST(CASE WHEN extractedts IS NOT NULL THEN 18 WHEN favorite_count IS NOT NULL THEN 17
+            WHEN coordinates IS NOT NULL THEN 16 ELSE 15 END AS INTEGER) AS n_fields
 FROM raw_posts WHERE suffix(source_file, '.gzip') AND language IS NOT NULL
 """
 

@@ -85,6 +85,20 @@ GROUP BY t.source_file, t.line_no, v.index
 """
 
 
+def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF weights of every post's vocabulary terms."""
+    rows = training_rows(spark, root)
+    counts = ops.term_counts(rows, RECORD_KEY)
+    return ops.tfidf(counts, ops.build_vocabulary(counts), rows.count(), RECORD_KEY)
+
+
+TFIDF_FEATURES_SQL = f"""
+SELECT c.source_file, c.line_no, c.index,
+  c.count * ln(((SELECT count(*) FROM ({LABELLED_RECORDS_SQL}) WHERE text_clean IS NOT NULL) + 1) / (v.doc_freq + 1)) AS weight
+FROM ({VECTORIZE_SQL}) c JOIN ({BUILD_VOCABULARY_SQL}) v ON c.index = v.index
+"""
+
+
 def index_labels(spark: SparkSession, root: str) -> DataFrame:
     return ops.index_labels(training_rows(spark, root))
 

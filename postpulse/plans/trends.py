@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import trends as ops
-from postpulse.plans.ingest import count_sql
+from postpulse.functions.text import post_date
+from postpulse.plans.ingest import clean_records, count_sql
 from postpulse.plans.labels import LABELLED_RECORDS_SQL, labelled_records, scrape_lag
 
 
@@ -175,7 +176,8 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     return ops.late_arrival_profile(scrape_lag(spark, root))
 
 
-def _clock_sql(col: str) -> str:
+def clock_sql(col: str) -> str:
+    """DuckDB expression for ``clock_seconds``."""
     return (
         f"CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') "
         f"AND try_cast(substr({col}, 1, 10) AS DATE) IS NOT NULL "
@@ -186,12 +188,28 @@ def _clock_sql(col: str) -> str:
 LATE_ARRIVAL_PROFILE_SQL = f"""
 SELECT date, count(*)::BIGINT AS posts, count(*) FILTER (WHERE lag > 24)::BIGINT AS late_posts,
   max(lag) AS max_lag_hours
-FROM (SELECT date, ({_clock_sql('extractedts')} - {_clock_sql('created_at')}) / 3600.0 AS lag
+FROM (SELECT date, ({clock_sql('extractedts')} - {clock_sql('created_at')}) / 3600.0 AS lag
       FROM ({LABELLED_RECORDS_SQL}))
 WHERE date IS NOT NULL AND lag IS NOT NULL GROUP BY date
 """
 
 
+def discussion_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of consecutive days with unusually many posts."""
+    dates = clean_records(spark, root).select(post_date("created_at").alias("date"))
+    return ops.bursts(dates.filter("date is not null").groupBy("date").agg(F.count(F.lit(1)).alias("posts")))
+
+
+DISCUSSION_BURSTS_SQL = f"""
+WITH daily AS (SELECT date, count(*) AS posts FROM ({LABELLED_RECORDS_SQL}) WHERE date IS NOT NULL GROUP BY date),
+busy AS (SELECT *, date - (row_number() OVER (ORDER BY date))::INTEGER AS run FROM daily
+         WHERE posts > (SELECT avg(posts) + 2 * stddev_samp(posts) FROM daily))
+SELECT min(date) AS start_date, max(date) AS end_date, count(*)::BIGINT AS days, sum(posts)::BIGINT AS posts,
+  (array_agg(date ORDER BY posts DESC, date))[1] AS peak_date
+FROM busy GROUP BY run
+"""
+
+
 def trend_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the four trend reports of a lake and return their row counts."""
     from postpulse.plans.workspace import job_dir
@@ -243,6 +261,37 @@ def write_trend_reports(spark: SparkSession, labelled: DataFrame, out: str) -> D
     return result
 
 
+def prediction_reports(joined: DataFrame, out: str, tags_shown: int = 10) -> DataFrame:
+    """The four trend reports of predictions joined with their posts, written under ``out``.
+
+    Takes the rows of ``attach_metadata`` with ``country`` and ``date``. Returns the reports as one
+    table: report, date, name, sentiment and value, where columns that a report lacks are null.
+
+    * daily: rows per date and sentiment
+    * country: rows per known country and sentiment
+    * hashtag: occurrences of the most frequent tags per sentiment
+    * spike: summed reposts of the dates above mean plus two sample deviations
+    """
+    from postpulse.operators import hashtags as H
+
+    spark = joined.sparkSession
+    joined.select("sentiment", "country", "date", "hashtags", "retweet_count").write.mode("overwrite").parquet(f"{out}/_joined")
+    rows = spark.read.parquet(f"{out}/_joined")
+    tags = H.extract_hashtags(rows, ["sentiment"]).groupBy("tag", "sentiment").agg(F.count(F.lit(1)).alias("value"))
+    top = H.top_hashtags(tags.groupBy("tag").agg(F.sum("value").alias("occurrences")), tags_shown)
+    reports = {
+        "daily": ops.sentiment_counts(rows, ["date"], out="value"),
+        "country": ops.sentiment_counts(ops.known_countries(rows), ["country"], out="value").withColumnRenamed("country", "name"),
+        "hashtag": H.restrict_to_top(tags, top).withColumnRenamed("tag", "name"),
+        "spike": ops.detect_spikes(ops.daily_totals(rows, out="value"), "value"),
+    }
+    types = {"date": "date", "name": "string", "sentiment": "string", "value": "long"}
+    for name, report in reports.items():
+        columns = [(F.col(c) if c in report.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+        report.select(*columns).write.mode("overwrite").parquet(f"{out}/report={name}")
+    return spark.read.option("basePath", out).parquet(*[f"{out}/report={name}" for name in reports]).select("report", *types)
+
+
 def author_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per author account: posts, reposts received and share of all clean posts.
 
@@ -302,9 +351,9 @@ def late_archive_report(spark: SparkSession, root: str, late_hours: float = 24.0
 
 LATE_ARCHIVE_REPORT_SQL = f"""
 SELECT p.source_file, count(*)::BIGINT AS posts,
-  count(*) FILTER (WHERE (epoch(date_trunc('second', f.modified_at)) - {_clock_sql('p.created_at')}) / 3600.0 > 24)::BIGINT
+  count(*) FILTER (WHERE (epoch(date_trunc('second', f.modified_at)) - {clock_sql('p.created_at')}) / 3600.0 > 24)::BIGINT
     AS late_posts,
-  count(*) FILTER (WHERE (epoch(date_trunc('second', f.modified_at)) - {_clock_sql('p.created_at')}) / 3600.0 > 24)
+  count(*) FILTER (WHERE (epoch(date_trunc('second', f.modified_at)) - {clock_sql('p.created_at')}) / 3600.0 > 24)
     / count(*) AS late_share
 FROM ({LABELLED_RECORDS_SQL}) p LEFT JOIN source_files f ON f.path = p.source_file
 GROUP BY p.source_file

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_matches_sql
-from postpulse.plans import hashtags, ingest, labels, model, storage, trends
+from postpulse.plans import hashtags, ingest, labels, model, spread, storage, trends
 
 CASES = [
     (ingest.discover_files, ingest.DISCOVER_FILES_SQL),
@@ -62,6 +62,10 @@ CASES = [
     (trends.language_daily_volume, trends.LANGUAGE_DAILY_VOLUME_SQL),
     (trends.late_archive_report, trends.LATE_ARCHIVE_REPORT_SQL),
     (trends.country_engagement_spikes, trends.COUNTRY_ENGAGEMENT_SPIKES_SQL),
+    (trends.discussion_bursts, trends.DISCUSSION_BURSTS_SQL),
+    (spread.message_spread, spread.MESSAGE_SPREAD_SQL),
+    (spread.repost_growth, spread.REPOST_GROWTH_SQL),
+    (hashtags.hashtag_pair_trend, hashtags.HASHTAG_PAIR_TREND_SQL),
     (hashtags.hashtag_country_share, hashtags.HASHTAG_COUNTRY_SHARE_SQL),
     (hashtags.extract_hashtags, hashtags.EXTRACT_HASHTAGS_SQL),
     (hashtags.filter_hashtags, hashtags.FILTER_HASHTAGS_SQL),
@@ -75,6 +79,7 @@ CASES = [
     (model.tokenize, model.TOKENIZE_SQL),
     (model.build_vocabulary, model.BUILD_VOCABULARY_SQL),
     (model.vectorize, model.VECTORIZE_SQL),
+    (model.tfidf_features, model.TFIDF_FEATURES_SQL),
     (model.index_labels, model.INDEX_LABELS_SQL),
     (storage.storage_footprint, storage.STORAGE_FOOTPRINT_SQL),
     (storage.storage_audit, storage.STORAGE_AUDIT_SQL),
