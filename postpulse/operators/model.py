@@ -16,9 +16,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizerModel, IndexToString, StringIndexerModel, Tokenizer
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import (
+    IDF,
+    CountVectorizerModel,
+    IndexToString,
+    StandardScaler,
+    StringIndexerModel,
+    Tokenizer,
+    VectorAssembler,
+    Word2Vec,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -179,6 +188,61 @@ def index_labels(df: DataFrame, column: str = "sentiment") -> DataFrame:
     return counts.select(column, "posts", (F.row_number().over(w) - 1).cast("double").alias("label"))
 
 
+def text_features(
+    train: DataFrame,
+    vocabulary_size: int = 1000,
+    min_doc_freq: int = 5,
+    text: str = "text_clean",
+    sentiment: str = "sentiment",
+    idf: bool = False,
+    features: str = "features",
+) -> list[Transformer]:
+    """Tokenizer, vocabulary and label index learned from ``train``, as the first stages of a model.
+
+    ``features`` gets raw term counts; ``idf=True`` weights them by inverse document frequency.
+    """
+    terms = vocabulary_terms(build_vocabulary(term_counts(train, [], text), vocabulary_size, min_doc_freq))
+    counts_col = "term_counts" if idf else features
+    stages = [
+        Tokenizer(inputCol=text, outputCol="tokens"),
+        CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol=counts_col),
+    ]
+    if idf:
+        counted = PipelineModel(stages=stages).transform(train)
+        stages.append(IDF(inputCol=counts_col, outputCol=features).fit(counted))
+    return [*stages, label_index(train, sentiment)]
+
+
+def label_index(train: DataFrame, sentiment: str = "sentiment") -> StringIndexerModel:
+    labels = [r[sentiment] for r in index_labels(train, sentiment).orderBy("label").collect()]
+    return StringIndexerModel.from_labels(labels, inputCol=sentiment, outputCol="label", handleInvalid="keep")
+
+
+def prepare(stages: Sequence[Transformer], train: DataFrame) -> DataFrame:
+    """``train`` with label and features, ready for a classifier.
+
+    The index reserves one more value for unseen names; a classifier must see only the
+    classes present, so the label metadata is dropped.
+    """
+    return PipelineModel(stages=list(stages)).transform(train).withColumn("label", F.col("label").alias("label", metadata={}))
+
+
+def logistic_regression(max_iter: int = 10, reg_param: float = 0.01, elastic_net: float = 0.8) -> LogisticRegression:
+    return LogisticRegression(
+        maxIter=max_iter,
+        regParam=reg_param,
+        elasticNetParam=elastic_net,
+        family="multinomial",
+        standardization=True,
+        fitIntercept=True,
+    )
+
+
+def random_forest(trees: int = 40, depth: int = 12, seed: int = 42) -> RandomForestClassifier:
+    """A forest over term counts; few different counts occur per term, so few thresholds are tried."""
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=8, seed=seed)
+
+
 def fit_classifier(
     train: DataFrame,
     vocabulary_size: int = 1000,
@@ -192,39 +256,61 @@ def fit_classifier(
 ) -> PipelineModel:
     """Fit tokenizer, vocabulary, label index and logistic regression as one model.
 
-    Features are raw term counts; ``idf=True`` weights them by inverse
-    document frequency fitted on the training rows. The training rows are
-    persisted during the fit, as the solver passes over them once per
-    iteration, and released afterwards.
+    The training rows are persisted during the fit, as the solver passes over them once
+    per iteration, and released afterwards.
     """
     train = train.select(text, sentiment).persist()
     try:
-        terms = vocabulary_terms(build_vocabulary(term_counts(train, [], text), vocabulary_size, min_doc_freq))
-        labels = [r[sentiment] for r in index_labels(train, sentiment).orderBy("label").collect()]
-        counts_col = "term_counts" if idf else "features"
-        features = [
-            Tokenizer(inputCol=text, outputCol="tokens"),
-            CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol=counts_col),
-        ]
-        if idf:
-            counted = PipelineModel(stages=features).transform(train)
-            features.append(IDF(inputCol=counts_col, outputCol="features").fit(counted))
-        features.append(
-            StringIndexerModel.from_labels(labels, inputCol=sentiment, outputCol="label", handleInvalid="keep")
-        )
-        prepared = PipelineModel(stages=features).transform(train)
-        # The index reserves one more value for unseen names; the regression
-        # must see only the classes present, so the label metadata is dropped.
-        prepared = prepared.withColumn("label", F.col("label").alias("label", metadata={}))
-        lr = LogisticRegression(
-            maxIter=max_iter,
-            regParam=reg_param,
-            elasticNetParam=elastic_net,
-            family="multinomial",
-            standardization=True,
-            fitIntercept=True,
-        ).fit(prepared)
-        return PipelineModel(stages=[*features, lr])
+        features = text_features(train, vocabulary_size, min_doc_freq, text, sentiment, idf)
+        return PipelineModel(stages=[*features, logistic_regression(max_iter, reg_param, elastic_net).fit(prepare(features, train))])
+    finally:
+        train.unpersist()
+
+
+def fit_both_classifiers(train: DataFrame) -> dict[str, PipelineModel]:
+    """Logistic regression and random forest over the same text features, prepared once."""
+    train = train.select("text_clean", "sentiment").persist()
+    features = text_features(train)
+    prepared = prepare(features, train).select("label", "features").persist()
+    try:
+        classifiers = {"logistic_regression": logistic_regression(), "random_forest": random_forest()}
+        return {name: PipelineModel(stages=[*features, own.fit(prepared)]) for name, own in classifiers.items()}
+    finally:
+        prepared.unpersist()
+        train.unpersist()
+
+
+def fit_word_vector_classifier(posts: DataFrame, train: DataFrame, size: int = 64, min_count: int = 5, partitions: int = 8, seed: int = 42) -> PipelineModel:
+    """Word vectors learned from all ``posts``, without their labels, and a classifier on ``train``.
+
+    A post's features are the mean of its words' vectors. The words' vectors are held by the
+    driver and every task: ``min_count`` bounds their number. The classifier is the logistic
+    regression of ``fit_classifier`` without its penalty, which is made for sparse counts.
+    """
+    tokens = Tokenizer(inputCol="text_clean", outputCol="tokens")
+    said = tokens.transform(posts.select("text_clean"))
+    vectors = Word2Vec(inputCol="tokens", outputCol="features", vectorSize=size, minCount=min_count, numPartitions=partitions, maxIter=5, seed=seed).fit(said)
+    features = [tokens, vectors, label_index(train)]
+    prepared = prepare(features, train.select("text_clean", "sentiment")).select("label", "features").persist()
+    try:
+        return PipelineModel(stages=[*features, logistic_regression(max_iter=100, reg_param=0.0, elastic_net=0.0).fit(prepared)])
+    finally:
+        prepared.unpersist()
+
+
+def fit_behaviour_classifier(train: DataFrame, behaviour: Sequence[str]) -> PipelineModel:
+    """The classifier of ``fit_classifier`` with the columns ``behaviour`` beside the term counts.
+
+    Each is scaled by its mean and sample deviation over ``train`` (0 without deviation). The scaling
+    is a stage of the model, so that it predicts from unscaled values; ``behaviour_scaled`` holds the results.
+    """
+    train = train.select("text_clean", "sentiment", *behaviour).persist()
+    try:
+        words = text_features(train, features="term_counts")
+        gather = VectorAssembler(inputCols=list(behaviour), outputCol="behaviour")
+        scaler = StandardScaler(inputCol="behaviour", outputCol="behaviour_scaled", withMean=True, withStd=True).fit(gather.transform(train))
+        stages = [*words, gather, scaler, VectorAssembler(inputCols=["term_counts", "behaviour_scaled"], outputCol="features")]
+        return PipelineModel(stages=[*stages, logistic_regression().fit(prepare(stages, train))])
     finally:
         train.unpersist()
 

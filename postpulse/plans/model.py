@@ -8,14 +8,16 @@ and the held-out predictions under a job folder.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import parse_count
 from postpulse.operators import metrics as M
 from postpulse.operators import model as ops
 from postpulse.operators.ingest import RECORD_KEY, drop_null_text
 from postpulse.plans.labels import LABELLED_RECORDS_SQL, labelled_records
-from postpulse.plans.workspace import job_dir
+from postpulse.plans.workspace import job_dir, materialize
 
 PREDICTION_COLUMNS = ("tweet_id", "sentiment", "prediction", "label")
 
@@ -57,8 +59,6 @@ TOKENIZE_SQL = _tokens_sql()
 
 def build_vocabulary(spark: SparkSession, root: str, size: int = 1000, min_df: int = 5) -> DataFrame:
     """The vocabulary table (at most ``size`` rows, stored once); an error when it is empty."""
-    from postpulse.plans.workspace import materialize
-
     counts = ops.term_counts(training_rows(spark, root), [])
     vocabulary = materialize(ops.build_vocabulary(counts, size, min_df), "vocabulary")
     ops.vocabulary_terms(vocabulary.limit(1))
@@ -169,6 +169,67 @@ def predict_sentiment(spark: SparkSession, root: str, seed: int = 42) -> DataFra
     return spark.read.parquet(f"{out}/heldout").select(*keep, "label", "prediction")
 
 
+HELD_OUT = (*RECORD_KEY, "tweet_id", "sentiment")
+
+
+def _split_rows(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All labelled posts, stored once, and their training and test parts, as ``predict_sentiment`` divides them."""
+    stored = materialize(rows, "labelled_posts")
+    return stored, *ops.split_train_test(stored, (0.8, 0.2), seed, RECORD_KEY)
+
+
+def compare_classifiers(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
+    """Train logistic regression and random forest on the same posts and store the better one under ``out``/best.
+
+    One row per model with its scores on the held-out posts. The higher macro F1 wins, a tie goes to
+    the logistic regression.
+    """
+    out = out or job_dir(spark, "classifiers")
+    _, train, test = _split_rows(training_rows(spark, root), seed)
+    models = ops.fit_both_classifiers(train)
+    scores = []
+    for name, model in models.items():
+        ops.predict(model, test, ("sentiment",)).write.mode("overwrite").parquet(f"{out}/heldout/model={name}")
+        per_class = M.per_class_metrics(spark.read.parquet(f"{out}/heldout/model={name}"))
+        summary = per_class.agg(
+            F.coalesce(F.sum("support"), F.lit(0)).alias("rows"), (F.max("support") / F.sum("support")).alias("majority_share"),
+            (F.sum(F.col("support") * F.col("recall")) / F.sum("support")).alias("accuracy"), F.avg("f1").alias("macro_f1"),
+        )
+        scores.append((name, *summary.first()))
+    best = max(scores, key=lambda row: row[-1] or 0.0)[0]
+    ops.save_model(models[best], f"{out}/best")
+    columns = "model string, rows long, majority_share double, accuracy double, macro_f1 double, best boolean"
+    return spark.createDataFrame([(*row, row[0] == best) for row in scores], columns)
+
+
+def train_word_vector_model(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
+    """Learn word vectors from all posts, train a classifier on them and store both as one model under ``out``/model."""
+    out = out or job_dir(spark, "word_vectors")
+    posts, train, test = _split_rows(training_rows(spark, root), seed)
+    ops.save_model(ops.fit_word_vector_classifier(posts, train, seed=seed), f"{out}/model")
+    ops.predict(ops.load_model(f"{out}/model"), test, HELD_OUT).write.mode("overwrite").parquet(f"{out}/heldout")
+    return spark.read.parquet(f"{out}/heldout")
+
+
+BEHAVIOUR = ("user_followers", "retweet_count", "likes")
+
+
+def train_behaviour_model(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
+    """Train the classifier on text and the behaviour around each post: followers, reposts and likes.
+
+    The stored model under ``out``/model holds the scaling too; the predictions come from the reloaded one.
+    """
+    out = out or job_dir(spark, "behaviour_model")
+    posts = drop_null_text(labelled_records(spark, root, ("favorite_count",))).withColumn("likes", parse_count("favorite_count"))
+    _, train, test = _split_rows(posts.select(*HELD_OUT, "text_clean", *BEHAVIOUR), seed)
+    ops.save_model(ops.fit_behaviour_classifier(train, BEHAVIOUR), f"{out}/model")
+    scaled = vector_to_array("behaviour_scaled")
+    names = [scaled[k].alias(name) for k, name in enumerate(("followers_scaled", "reposts_scaled", "likes_scaled"))]
+    predicted = ops.load_model(f"{out}/model").transform(test)
+    predicted.select(*HELD_OUT, "label", *names, "prediction").write.mode("overwrite").parquet(f"{out}/heldout")
+    return spark.read.parquet(f"{out}/heldout")
+
+
 def write_evaluation(spark: SparkSession, predictions: DataFrame, out: str) -> DataFrame:
     """Evaluate a predictions table: write its reports under ``out`` and return the one-row summary.
 
