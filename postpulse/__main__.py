@@ -2,6 +2,7 @@
 
     ingest  RAW_ROOT CLEAN_OUT [--rejects PATH] [--partition-by COLS]
                                                     archives -> clean posts (+ quarantine)
+    ingest-json RAW_ROOT CLEAN_OUT REJECTS          JSON archives -> clean posts and quarantine
     reports CLEAN_PATH OUT [--rules PATH]           clean posts -> four trend report tables
     train   CLEAN_PATH OUT [--rules PATH] [--fraction F] [--seed S] [--idf]
                                                     clean posts -> model, held-out predictions, metrics
@@ -34,6 +35,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("clean_out")
     p.add_argument("--rejects")
     p.add_argument("--partition-by", default="", help="comma-separated columns, e.g. lang")
+    p = sub.add_parser("ingest-json")
+    p.add_argument("raw_root")
+    p.add_argument("clean_out")
+    p.add_argument("rejects")
     p = sub.add_parser("reports")
     p.add_argument("clean_path")
     p.add_argument("out")
@@ -54,14 +59,17 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"postpulse-{args.job}").getOrCreate()
     if args.job == "ingest":
-        from postpulse.plans.ingest import run_ingest, write_rejects
+        from postpulse.plans.ingest import run_ingest
         from postpulse.sources.raw import read_raw_posts
 
         parts = [c for c in args.partition_by.split(",") if c]
-        raw = read_raw_posts(spark, args.raw_root, with_line_numbers=False)
-        run_ingest(spark, raw, args.clean_out, parts).show()
-        if args.rejects:
-            write_rejects(read_raw_posts(spark, args.raw_root), args.rejects)
+        raw = read_raw_posts(spark, args.raw_root, with_line_numbers=bool(args.rejects))
+        run_ingest(spark, raw, args.clean_out, parts, args.rejects).show()
+    elif args.job == "ingest-json":
+        from postpulse.plans.json_posts import run_json_ingest
+        from postpulse.sources.json_posts import read_json_lines
+
+        run_json_ingest(read_json_lines(spark, args.raw_root), args.clean_out, args.rejects).groupBy("reason").count().show()
     elif args.job == "reports":
         from postpulse.plans.labels import annotate
         from postpulse.plans.trends import write_trend_reports

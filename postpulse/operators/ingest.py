@@ -153,10 +153,14 @@ def clean_posts(
     return _kept(raw, langs).select(*_post_projection(keep))
 
 
-def rejected_records(raw: DataFrame, langs: Sequence[str] = TARGET_LANGUAGES) -> DataFrame:
-    """Every record ingest does not keep: all raw columns and its ``reason``."""
-    classified = classify_records(raw, langs)
-    return classified.filter(F.col("reason").isNotNull()).select(*raw.columns, "reason")
+def kept_posts(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The clean posts among records that ``classify_records`` has judged."""
+    return classified.filter(F.col("reason").isNull()).select(*_post_projection(keep))
+
+
+def rejected_records(classified: DataFrame) -> DataFrame:
+    """Every judged record that ingest does not keep: all raw columns and its ``reason``."""
+    return classified.filter(F.col("reason").isNotNull()).drop("text_clean")
 
 
 def drop_empty_text(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
 from postpulse.operators import ingest as ops
-from postpulse.plans.workspace import job_dir
+from postpulse.plans.workspace import job_dir, materialize
 from postpulse.sources.files import discover_files as select_archives
 from postpulse.sources.tables import raw_records, source_files
 
@@ -114,22 +114,21 @@ def run_ingest(
 ) -> DataFrame:
     """Ingest ``raw`` records into ``out`` and report rows per language and in total.
 
-    With ``rejects``, the records that ingest drops go to a quarantine table there.
+    With ``rejects``, the records that ingest drops go to a quarantine table there, unchanged and with
+    a reason. Records are then read, cleaned and judged once for both tables.
 
     The report is read back from the written table, not from the archives; the total is the row with ``lang`` NULL.
     """
-    write_clean_posts(ops.clean_posts(raw), out, partition_by)
     if rejects:
-        write_rejects(raw, rejects)
+        judged = materialize(ops.classify_records(raw), "judged_records")
+        write_clean_posts(ops.kept_posts(judged), out, partition_by)
+        ops.rejected_records(judged).write.mode("overwrite").parquet(rejects)
+    else:
+        write_clean_posts(ops.clean_posts(raw), out, partition_by)
     posts = spark.read.parquet(out)
     return posts.rollup("lang").agg(F.count(F.lit(1)).alias("posts")).orderBy(F.asc_nulls_last("lang"))
 
 
-def write_rejects(raw: DataFrame, path: str) -> None:
-    """Overwrite the quarantine table: rejected raw records, unchanged, with a reason."""
-    ops.rejected_records(raw).write.mode("overwrite").parquet(path)
-
-
 def scan_posts(
     spark: SparkSession,
     root: str,
@@ -425,8 +424,6 @@ def upsert_latest_posts(spark: SparkSession, root: str) -> DataFrame:
     then all posts, so the result also shows that merging versions a table
     already holds changes nothing.
     """
-    from postpulse.plans.workspace import materialize
-
     cands = materialize(ops.upsert_candidates(raw_records(spark, root)), "latest_candidates")
     table = job_dir(spark, "latest_posts")
     first_file = cands.agg(F.min("source_file")).scalar()
@@ -449,8 +446,6 @@ def upsert_into(spark: SparkSession, table: str, updates: DataFrame, buckets: in
     keep their files. The merged buckets are stored in a job folder first, so
     a failure while they replace the old ones leaves a complete copy there.
     """
-    from postpulse.plans.workspace import materialize
-
     updates = updates.withColumn("bucket", F.pmod(F.xxhash64("tweet_id"), F.lit(buckets)).cast("int"))
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
     if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):

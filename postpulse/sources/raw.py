@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from postpulse.functions.text import drop_invalid_utf8
+from postpulse.plans.workspace import materialize
 
 # Positional field names of a raw archive record, positions 0 to 17.
 RAW_FIELDS: tuple[str, ...] = (
@@ -75,8 +76,8 @@ def read_raw_posts(
     A record of exactly 18 fields is taken as read; for other widths the
     reader's record text gives the true number of fields, so positions past
     the end are NULL and present-but-empty fields are the empty string.
-    ``line_no`` numbers records within their file from 1; computing it costs
-    one aggregate per file, so ingest, which does not need it, can skip it.
+    ``line_no`` numbers records within their file from 1; for that the records
+    are stored once, so ingest, which does not need it, can skip it.
     ``partitions`` deals the records out anew, for a few large archives whose
     cleaning would otherwise stay in the tasks that read them.
     """
@@ -91,11 +92,9 @@ def read_raw_posts(
         F.when(F.lit(i) < F.col("_n"), F.coalesce(drop_invalid_utf8(name), F.lit(""))).alias(name)
         for i, name in enumerate(RAW_FIELDS)
     ]
-    if with_line_numbers:
-        df = number_records(df)
-    else:
-        df = df.withColumn("line_no", F.lit(None).cast("long"))
-    records = df.select("source_file", "line_no", *cols)
+    records = df.select("source_file", *cols)
+    records = number_records(records) if with_line_numbers else records.withColumn("line_no", F.lit(None).cast("long"))
+    records = records.select("source_file", "line_no", *RAW_FIELDS)
     return records.repartition(partitions) if partitions else records
 
 
@@ -105,12 +104,12 @@ def number_records(df: DataFrame) -> DataFrame:
     An archive is never split, so its records are read in order by one task
     and get consecutive ids from ``monotonically_increasing_id``. The number
     is the distance from the file's first id, which is one row per archive.
+    The records are stored with their ids first, so no archive is decoded twice.
     """
-    df = df.withColumn("_rid", F.monotonically_increasing_id())
-    first = df.groupBy("source_file").agg(F.min("_rid").alias("_first"))
-    return df.join(first, "source_file").withColumn(
-        "line_no", F.col("_rid") - F.col("_first") + 1
-    )
+    stored = materialize(df.withColumn("_rid", F.monotonically_increasing_id()), "records")
+    first = stored.groupBy("source_file").agg(F.min("_rid").alias("_first"))
+    numbered = stored.join(first, "source_file").withColumn("line_no", F.col("_rid") - F.col("_first") + 1)
+    return numbered.drop("_rid", "_first")
 
 
 def archives_only(raw: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:

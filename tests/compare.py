@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("raw_posts", "source_files", "keyword_rules")
+TABLES = ("raw_posts", "json_posts", "source_files", "keyword_rules")
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

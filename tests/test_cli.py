@@ -21,7 +21,7 @@ def _help(*args: str) -> str:
 
 def test_jobs_are_listed():
     text = _help()
-    for job in ("ingest", "reports", "train", "evaluate", "audit"):
+    for job in ("ingest", "ingest-json", "reports", "train", "evaluate", "audit"):
         assert job in text
 
 

@@ -84,7 +84,7 @@ def test_ingest_from_archives(spark, archive_root):
         (1500000000000000001, "quoted doubled and a newline", 7),
         (1500000000000000001, "word", 7),
     ]
-    reasons = sorted(r["reason"] for r in ingest.rejected_records(read_raw_posts(spark, archive_root)).collect())
+    reasons = sorted(r["reason"] for r in ingest.rejected_records(ingest.classify_records(read_raw_posts(spark, archive_root))).collect())
     assert reasons == ["bad_id", "bad_language", "bad_language", "empty_text", "short_record"]
 
 
