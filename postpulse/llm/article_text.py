@@ -4,12 +4,14 @@ Markup is stripped so that every block of a page becomes a line, and blocks that
 menus, notices, adverts and the like become blank lines. The lengths of the lines,
 summed over a sliding window, surge where the article begins and dive where it ends;
 all blocks between these points are the text. Article elements only add weight: text
-inside them and text outside counts by the share of the page's text that stands there.
+inside them and text outside counts by the share of the page's text that stands there, and
+short lines inside them count for more.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -21,63 +23,86 @@ from pyspark.sql import functions as F
 #: Lines whose lengths are summed, and the sum at which an article begins.
 WINDOW_LINES = 3
 SURGE = 80
+#: A line of a marked article weighs as much as one of this length at least, so that its short lines count too.
+MARKED_LINE = 60
 
 #: Parts that are never text, with all that they hold.
 _HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|title|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)",
     re.I | re.S,
 )
-_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
+#: One attribute as browsers read it: an unquoted value may hold quotes, and a quoted one anything else.
+_ATTRIBUTE = r"""[^\s/>=<][^\s/>=<]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'><][^\s><]*+)?+)?+"""
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/><]*+)((?:[\s/=]++|{_ATTRIBUTE})*+)>|<[!?][^>]*+>")
+_NAMED_VALUE = re.compile(r"""([^\s/>=<]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'><][^\s><]*+))?+""")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ASIDE = frozenset("nav header footer aside form dialog button menu".split())
-_ARTICLE = re.compile(r"""<(?:article|main)\b|\brole\s*=\s*["']?main\b|\bitemprop\s*=\s*["']?articleBody\b""", re.I)
-#: Words in a class, id or role that name something other than the article.
-_ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|sponsor|sponsored|promo|cookie|cookies|consent|notice|popup|modal"
-    r"|sidebar|menu|nav|navbar|navigation|breadcrumb|breadcrumbs|header|footer|comment|comments|disqus|share|sharing|social"
-    r"|related|recommended|newsletter|subscribe|signup|login|search|complementary|contentinfo|dialog|alert)(?:$|[\s_-])",
-    re.I,
+_ASIDE = frozenset("nav header footer aside dialog button menu label legend".split())
+#: Elements whose end tag may be missing: another one ends them, unless one of these was opened in between.
+_LEFT_OPEN = {
+    "li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",),
+}
+#: Words in a class, id or role that name something other than the article; comments are never taken for it.
+_COMMENTS = frozenset("comment comments disqus replies".split())
+_ASIDE_NAMES = _COMMENTS | frozenset(
+    (
+        "ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice popup modal sidebar menu nav navbar navigation"
+        " breadcrumb breadcrumbs header footer share sharing social related recommended newsletter subscribe signup login search complementary contentinfo dialog alert"
+    ).split()
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
-_OFF = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+#: Words before such a name that make it a remark on the layout, as in has-sidebar.
+_REMARKS = frozenset("no has with without".split())
+_WORD = re.compile(r"[^\s_-]+")
 
 
-def _is_aside(name: str, attributes: str) -> bool:
-    plain = not attributes or name in ("html", "body", "article", "main")
-    return name in _ASIDE or not plain and bool(_OFF.search(attributes))
+def _attributes(written: str) -> dict[str, str]:
+    """Attributes by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, value in _NAMED_VALUE.findall(written):
+        found.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') else value)
+    return found
 
 
-def _is_named_aside(name: str, attributes: str) -> bool:
-    if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    return any(_ASIDE_NAME.search("".join(m)) for m in _NAMES.findall(attributes))
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "").lower()
+    return "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or "display:none" in style
 
 
-def page_lines(html: str) -> list[tuple[str, bool, int]]:
+def _names(attributes: dict[str, str]) -> set[str]:
+    """The words of ``_ASIDE_NAMES`` in class, id and role."""
+    found = set()
+    for value in " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower().split():
+        words = _WORD.findall(value)
+        if words and words[0] not in _REMARKS:
+            found |= _ASIDE_NAMES.intersection(words)
+    return found
+
+
+def page_lines(html: str, window: int = WINDOW_LINES) -> list[tuple[str, bool, int]]:
     """The blocks of a page in order: text, whether it stands in a marked article, and characters outside links.
 
-    A block whose name speaks of something else is left out, unless it holds most of the text
-    and enough for an article to begin.
+    Forms and blocks whose name speaks of something else are left out. One of them stays if it holds most
+    of the text and enough for an article to begin: then it is the frame of the page. Comments never stay.
     """
     html = _HIDDEN.sub(" ", html)
     kept: set[int] = set()
     while True:
-        lines, held = _lines(html, kept)
+        lines, held = _lines(html, kept, window)
         largest = max(held, key=held.get, default=None)
         if largest is None or held[largest] < SURGE or 2 * held[largest] <= sum(held.values()) + sum(size for *_, size in lines):
             return lines
         kept.add(largest)
 
 
-def _lines(html: str, kept: set[int]) -> tuple[list[tuple[str, bool, int]], dict[int, int]]:
-    """The blocks, and the characters outside links in each block left out for its name, by its place; those in ``kept`` stay."""
+def _lines(html: str, kept: set[int], window: int) -> tuple[list[tuple[str, bool, int]], dict[int, int]]:
+    """The blocks, and the characters outside links in each block left out that could stay, by its place; those in ``kept`` stay."""
     lines: list[tuple[str, bool, int]] = []
     held: dict[int, int] = {}
     open_tags: list[tuple[str, int, bool, bool]] = []  # name; aside, article and link from there on
-    aside = 0  # the end of the tag that opened a block left out for its name, or -1 in one that is never text
+    places: dict[str, list[int]] = defaultdict(list)  # of each name in open_tags
+    aside = 0  # the end of the tag that opened a block that could stay, or -1 in one that is never text
     article = link = False
     parts: list[str] = []
     linked = 0
@@ -90,6 +115,13 @@ def _lines(html: str, kept: set[int]) -> tuple[list[tuple[str, bool, int]], dict
         parts.clear()
         linked = 0
 
+    def close(name: str, within: tuple[str, ...] = ()) -> None:
+        """Close the last open ``name`` and all in it, unless one of ``within`` was opened after it."""
+        last = places[name][-1] if places[name] else -1
+        if last >= 0 and all(not places[outer] or places[outer][-1] < last for outer in within):
+            while len(open_tags) > last:
+                places[open_tags.pop()[0]].pop()
+
     at = 0
     for tag in _TAG.finditer(html):
         if not aside and tag.start() > at:
@@ -107,24 +139,27 @@ def _lines(html: str, kept: set[int]) -> tuple[list[tuple[str, bool, int]], dict
         elif name == "br":
             parts.append(" ")
         if tag[1]:
-            places = [k for k, x in enumerate(open_tags) if x[0] == name]
-            if places:
-                del open_tags[places[-1] :]
-        elif name in _EMPTY or tag[3].endswith("/") and name not in _ASIDE:
-            continue
-        elif name in ("p", "b", "i", "li", "tr", "td", "th", "dt", "dd", "option") and not tag[3]:
-            continue  # often left open, and of no consequence without attributes
-        else:
+            close(name, _LEFT_OPEN.get(name, ()))
+        elif name not in _EMPTY:
+            if name not in _INLINE:
+                close("p")
+                if name in _LEFT_OPEN:
+                    close(name, _LEFT_OPEN[name])
+            _, aside, article, link = open_tags[-1] if open_tags else ("", 0, False, False)
+            attributes = _attributes(tag[3]) if tag[3] else {}
             was_aside = aside
-            inside = name in ("article", "main") or bool(tag[3] and _ARTICLE.search(f" {tag[3]}"))
-            if _is_aside(name, tag[3]):
+            inside = name in ("article", "main") or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
+            names = set() if name in ("html", "body", "article", "main") else _names(attributes)
+            if name in _ASIDE or _is_hidden(attributes) or names & _COMMENTS:
                 aside = -1
-            elif not aside and at not in kept and _is_named_aside(name, tag[3]):
+            elif not aside and at not in kept and (name == "form" or names):
                 aside = at
+            places[name].append(len(open_tags))
             open_tags.append((name, aside, article or inside, link or name == "a"))
-            if open_tags[-1][1] and not was_aside:
+            if aside and not was_aside:
                 end_block()
-                lines.extend([("", False, 0)] * WINDOW_LINES)
+                if not article:
+                    lines.extend([("", False, 0)] * window)
         _, aside, article, link = open_tags[-1] if open_tags else ("", 0, False, False)
     if not aside and at < len(html):
         parts.append(html[at:])
@@ -132,10 +167,10 @@ def _lines(html: str, kept: set[int]) -> tuple[list[tuple[str, bool, int]], dict
     return lines, held
 
 
-def article_text(html: str | None) -> str:
+def article_text(html: str | None, window: int = WINDOW_LINES) -> str:
     """The blocks of the article of a page, one to a line; empty if there is none."""
-    lines = page_lines(html or "")
-    inside = np.array([inside for _, inside, _ in lines], bool)
+    lines = page_lines(html or "", window)
+    inside = np.array([inside and bool(text) for text, inside, _ in lines], bool)
     sizes = np.array([size for *_, size in lines], float)
     if not sizes.sum():
         # an article of nothing but links is still one
@@ -143,16 +178,14 @@ def article_text(html: str | None) -> str:
         if not sizes.sum():
             return ""
     share = sizes[inside].sum() / sizes.sum()
-    weighted = [sizes * inside * share, sizes * ~inside * (1 - share)]
-    sums = [np.convolve(own, np.ones(WINDOW_LINES))[WINDOW_LINES - 1 :] for own in weighted]  # of each line and those after it
+    weighted = [np.maximum(sizes, MARKED_LINE) * inside * share, sizes * ~inside * (1 - share)]
+    sums = [np.convolve(own, np.ones(window))[window - 1 :] for own in weighted]  # of each line and those after it
     least = min(SURGE, np.max(sums))
     ends = []
     for own, total in zip(weighted, sums):
         high = np.flatnonzero((total >= least) & (own > 0))
         if len(high):
-            ends += [high[0], high[-1] + np.flatnonzero(own[high[-1] : high[-1] + WINDOW_LINES])[-1]]
-            if own is weighted[0] and share > 0.5:
-                ends += np.flatnonzero(inside).tolist()  # short lines at the ends of the element belong to it
+            ends += [high[0], high[-1] + np.flatnonzero(own[high[-1] : high[-1] + window])[-1]]
     return "\n".join(text for text, *_ in lines[min(ends) : max(ends) + 1] if text)
 
 
