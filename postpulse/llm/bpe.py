@@ -49,8 +49,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(definition)
+        # a text that holds one of the tokenizer's own tokens isn't divided into words
+        own = [re.escape(token["content"]) for token in parts.get("added_tokens") or []]
+        self.own_tokens = re.compile("|".join(own) if own else r"(?!)", re.I)
         normal, split = json.dumps(parts.get("normalizer")), parts.get("pre_tokenizer") or {}
         self.words = None
         if normal == "null" and split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space"):
@@ -61,7 +63,7 @@ class Encoder:
         self.size = 0
 
     def __call__(self, text: str | None) -> bytes:
-        if self.words is None:
+        if self.words is None or text and self.own_tokens.search(text):
             return self._ids([text or ""])[0]
         words = self.words.findall(text or "")
         try:
