@@ -44,7 +44,7 @@ SORTED_SEGMENTS = 20_000
 FILTER_BITS = 26
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
-_SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u4"), ("count", "<u4"), ("doc", "<i8"), ("row", "<i8"), ("start", "<i8")])
+_SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("count", "<u4"), ("doc", "<i8"), ("row", "<i8"), ("start", "<i8")])
 _SPAN = np.dtype([("row", "<i8"), ("start", "<i8"), ("end", "<i8")])
 _PACKED = "part int, kind int, data binary"
 
@@ -114,7 +114,7 @@ def segments_of(texts: list[bytes], docs: np.ndarray, rows: np.ndarray) -> tuple
     out["count"] = np.diff(cut, append=len(anchor))
     out["anchor"], out["start"] = anchor[cut], inside[cut]
     out["doc"], out["row"] = docs[text[cut]], rows[text[cut]]
-    out["content"] = (mix(hashes.of(at[cut], out["count"].astype(np.int64) + PASSAGE - 1)) >> np.uint64(32)).astype(np.uint32)
+    out["content"] = mix(hashes.of(at[cut], out["count"].astype(np.int64) + PASSAGE - 1))
     return out, at[cut], data
 
 

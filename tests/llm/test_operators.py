@@ -22,8 +22,9 @@ from postpulse.llm.near_duplicates import near_duplicate_classes
 from postpulse.llm.packing import best_fit, pack_documents
 from postpulse.llm.quality import score_quality, train_quality_model
 from postpulse.llm.repeated_lines import EXACT_CHARS, MIN_CHARS, mark_repeated_lines, without_repeated_lines
-from postpulse.llm.repeated_passages import remove_repeated_passages
-from postpulse.llm.suffixes import sort_suffixes
+from postpulse.llm.repeated_passages import remove_repeated_passages, segments_of, settle_copies
+from postpulse.llm.shingles import mix
+from postpulse.llm.suffixes import PrefixHashes, sort_suffixes
 from postpulse.llm.token_table import read_token_table, with_checksum, write_token_table
 
 DOCS = "doc_id long, text string, n_removed string, row string"
@@ -65,7 +66,6 @@ def by_id(df) -> dict:
 def test_remembered_words_give_the_tokenizers_ids(file):
     definition = tokenizer_definition(file)
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     encode = Encoder(definition)
     marks = list(" \n\t'.,-_0123abcXYZéß…— 　²'s'll")
     texts = [t or "" for t in odd_texts()] + ["".join(random.Random(k).choices(marks, k=60)) for k in range(500)]
@@ -76,7 +76,6 @@ def test_remembered_words_give_the_tokenizers_ids(file):
 def test_token_table_round_trip(spark, docs, empty, tmp_path):
     write_token_table(docs, str(tmp_path / "t"))
     tokenizer = Tokenizer.from_str(tokenizer_definition("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     found, start = by_id(with_checksum(read_token_table(spark, str(tmp_path / "t")))), 0
     for k, text in enumerate(odd_texts()):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -102,8 +101,14 @@ def test_packing(docs, empty):
     for r in rows:
         assert r["offset"] == filled.get(r["sequence_id"], 0)
         filled[r["sequence_id"]] = r["offset"] + r["length"]
-    encode = Encoder(tokenizer_definition("word_bpe_49k.json"))
-    total = sum(len(encode(t)) // 4 + 1 for t in odd_texts())
+    plain, want = Tokenizer.from_str(tokenizer_definition("word_bpe_49k.json")), []
+    for k, text in enumerate(odd_texts()):
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        for n, start in enumerate(range(0, len(ids), 256)):
+            own = ids[start : start + 256]
+            want.append((k, n, start, len(own), zlib.crc32(own.tobytes())))
+    assert sorted((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows) == want
+    total = sum(length for *_, length, _ in want)
     assert max(filled.values()) <= 256 and sum(filled.values()) == total and len(filled) <= -(-total // 256) + 1
     assert pack_documents(empty).count() == 0
     assert sorted(map(sorted, best_fit(np.array([6, 5, 4, 5]), 10))) == [[0, 2], [1, 3]]
@@ -126,6 +131,17 @@ def test_repeated_passages(docs, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_different_segments_around_one_common_string_are_no_copies():
+    letters = np.random.default_rng(3).integers(97, 123, (300_000, 80), dtype=np.uint8)
+    # the common string has the smallest hash, so that it holds together a segment of every text
+    hashes = mix(PrefixHashes(letters.ravel()).of(np.arange(len(letters)) * 80, 20))
+    letters[:, 30:50] = letters[np.argmin(hashes), :20]
+    own = np.arange(len(letters))
+    segments, _, _ = segments_of([row.tobytes() for row in letters], own, own)
+    assert np.unique(segments["anchor"], return_counts=True)[1].max() == len(letters)
+    assert not settle_copies(segments)[1].any()
+
+
 def test_suffix_sort():
     data = np.frombuffer(b"banana bandana banana" * 3, np.uint8)
     starts = np.arange(len(data) - 11)
@@ -251,3 +267,24 @@ def test_article_text(spark):
         assert article_text(named) == prose(40, 1)
     rows = spark.createDataFrame([(1, None, None), (2, "u", ""), (2, "u", page)], "page_id long, url string, html string")
     assert sorted(r["n_chars"] for r in extract_article_text(rows).collect()) == [0, 0, len(article_text(page))]
+
+
+def test_article_text_on_awkward_pages():
+    body = f"<p>{prose(40, 1)}</p><p>{prose(40, 2)}</p>"
+    text = f"{prose(40, 1)}\n{prose(40, 2)}"
+    thread = "".join(f"<p>{prose(60, k)}</p>" for k in range(9))
+    assert article_text(f"<article>{body}<section class='comments'>{thread}</section></article><div id=disqus>{thread}</div>") == text
+    assert article_text(f"<form action=/><label>Name</label><input name=q><div>{body}</div><button>Go</button></form>") == text
+    assert article_text(f"<div>{body}</div><form>{prose(20, 4)}</form>") == text
+    assert article_text(f"<div title='The hidden truth' data-x='a > b'>{body}</div>") == text
+    assert article_text(f"<article><p><i title=Don't>{prose(40, 1)}</i></p><p>{prose(40, 2)}</article>") == text
+    assert article_text(f"<article>{body}<ul><li class=related><ul><li>{prose(30, 5)}</li><li>x</li></ul>{prose(30, 6)}</li><li>Last</li></ul></article>") == f"{text}\nLast"
+    assert article_text(f"<article><p class=ad>{prose(30, 5)}<p>{prose(40, 1)}<p>{prose(40, 2)}</article>") == text
+    assert article_text("<div>" * 20_000 + "</p>" * 20_000 + body) == text
+    assert article_text("a < b and <b" * 2000).startswith("a < b and")
+
+
+def test_the_window_decides_where_an_article_ends():
+    page = f"<article><p>{prose(60, 1)}</p><p>One</p><p>Two</p></article>"
+    assert article_text(page) == f"{prose(60, 1)}\nOne\nTwo"
+    assert article_text(page, window=1) == prose(60, 1)
