@@ -6,7 +6,8 @@ where they are compared in full. The splitters see a short prefix and a hash of
 text, so the driver never holds whole texts.
 
 A text with very many copies is dealt out in up to ``SPREAD`` runs that lie in
-neighbouring ranges; only one summary row per run is brought together afterwards.
+neighbouring ranges. Each run finds its size and its document to keep among its own
+neighbours; only one row per run is brought together afterwards.
 """
 
 from __future__ import annotations
@@ -36,21 +37,25 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).alias("run"),
     )
     ordered = rows.repartitionByRange("head", "hash", "run")
-    same = Window.partitionBy("head", "hash", "run", "text").orderBy(F.desc_nulls_last("doc_id"))
+    same = Window.partitionBy("head", "hash", "run", "text")
     placed = materialize(
-        ordered.select("doc_id", "run", F.row_number().over(same).alias("place"), F.sha2("text", 256).alias("text_sha256")),
+        ordered.select(
+            "doc_id",
+            F.row_number().over(same.orderBy(F.desc_nulls_last("doc_id"))).alias("place"),
+            F.max("doc_id").over(same).alias("run_keep"),
+            F.count(F.lit(1)).over(same).alias("run_size"),
+            F.sha2("text", 256).alias("text_sha256"),
+        ),
         "exact-duplicates",
     )
 
-    runs = placed.groupBy("text_sha256", "run").agg(F.max("doc_id").alias("run_keep"), F.count(F.lit(1)).alias("run_size"))
-    groups = runs.groupBy("text_sha256").agg(
-        F.max("run_keep").alias("keep_id"), F.sum("run_size").alias("group_size"), F.collect_list("run").alias("runs")
-    )
-    by_run = groups.select("text_sha256", "keep_id", "group_size", F.explode("runs").alias("run"))
-    return placed.join(by_run, ["text_sha256", "run"]).select(
+    runs = placed.filter("place = 1").groupBy("text_sha256")
+    spread = runs.agg(F.max("run_keep").alias("keep"), F.sum("run_size").alias("size"), F.count(F.lit(1)).alias("runs")).filter("runs > 1")
+    keep_id = F.when(F.col("runs").isNull(), F.col("run_keep")).otherwise(F.col("keep"))
+    return placed.join(spread, "text_sha256", "left").select(
         "doc_id",
-        "keep_id",
-        "group_size",
-        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("place") == 1)).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("size", "run_size").alias("group_size"),
+        (F.col("doc_id").eqNullSafe(keep_id) & (F.col("place") == 1)).alias("kept"),
         "text_sha256",
     )
