@@ -30,7 +30,7 @@ _KEEPS_SPACE = re.compile(
 _DROPS_SPACE = re.compile(rf"[{_LETTER}]++(?=[{_MARK}{_SPACE}]|\Z)|[{_MARK}]++(?=[{_LETTER}{_SPACE}]|\Z)|[^{_SPACE}]+")
 
 #: Characters of remembered words per Python worker, which take about 350 MB.
-_MEMORY = 16_000_000
+REMEMBERED = 16_000_000
 
 
 def tokenizer_definition(path: str) -> str:
@@ -44,7 +44,7 @@ def tokenizer_definition(path: str) -> str:
 class Encoder:
     """Encodes texts as the tokenizer does without special tokens; ids come as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -60,7 +60,7 @@ class Encoder:
         elif r'"\\s+"' in normal and split.get("type") == "Sequence" and split["pretokenizers"][0].get("behavior") == "Removed":
             self.words = _DROPS_SPACE
         self.known: dict[str, bytes] = {}
-        self.size = 0
+        self.size, self.most = 0, remembered
 
     def __call__(self, text: str | None) -> bytes:
         if self.words is None or text and self.own_tokens.search(text):
@@ -73,7 +73,7 @@ class Encoder:
             return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: list[str]) -> None:
-        if self.size > _MEMORY:
+        if self.size > self.most:
             self.known.clear()
             self.size = 0
         new = [w for w in set(words) if w not in self.known]
@@ -85,12 +85,12 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, remembered: int) -> Encoder:
     """The worker's encoder, kept between tasks."""
-    return Encoder(definition)
+    return Encoder(definition, remembered)
 
 
-def documents_as_ids(batch: pa.RecordBatch, definition: str, end_id: int = 0) -> list[bytes]:
+def documents_as_ids(batch: pa.RecordBatch, definition: str, end_id: int = 0, remembered: int = REMEMBERED) -> list[bytes]:
     """The ids of each text of the batch followed by the end id."""
-    encode, end = encoder(definition), np.array([end_id], "<u4").tobytes()
+    encode, end = encoder(definition, remembered), np.array([end_id], "<u4").tobytes()
     return [encode(text.as_py()) + end for text in batch.column("text")]

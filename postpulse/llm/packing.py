@@ -25,6 +25,8 @@ CAPACITY = 2048
 NEARLY_FULL = 4
 #: Items that one best-fit run takes at once, which bounds a task's memory.
 POOL = 50_000
+#: Characters of words that a worker remembers with their ids: it holds pools of pieces beside them.
+REMEMBERED = 8_000_000
 
 #: A piece inside a bin: little-endian 64-bit doc_id, piece, start, length, crc32 and 1 where doc_id is null.
 _PIECE = 6
@@ -88,7 +90,7 @@ def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", capaci
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                for doc, ids in zip(batch.column("doc_id").to_pylist(), documents_as_ids(batch, definition.value)):
+                for doc, ids in zip(batch.column("doc_id").to_pylist(), documents_as_ids(batch, definition.value, remembered=REMEMBERED)):
                     for k, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start : start + 4 * capacity]
                         values = [doc or 0, k, start // 4, len(own) // 4, zlib.crc32(own), doc is None]
