@@ -21,6 +21,8 @@ FILTERS = 12
 #: Labelled documents per language that the network learns from, and windows of each. Up to
 #: 1000, Spark cuts each task's rows down to the sample before it brings a language together.
 SAMPLE_PER_LANGUAGE = 1000
+#: So many times as many are drawn first, by their hash alone.
+DRAWN = 4
 WINDOWS_PER_TEXT = 3
 EPOCHS = 8
 UNKNOWN = "und"
@@ -127,7 +129,8 @@ def train_language_network(labelled: DataFrame, per_language: int = SAMPLE_PER_L
     """Learn from ``labelled`` (doc_id, text, lang), at most ``per_language`` documents of each language.
 
     The sample is drawn by a hash of doc_id, and of each text a few windows spread over
-    the whole of it are used. Rows without text or language are left out; without any
+    the whole of it are used. The number of rows of each language sets a bound of the hash
+    first, so that no more than a few times the sample is shuffled. Rows without text or language are left out; without any
     usable row there is no network (None).
     """
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -136,8 +139,13 @@ def train_language_network(labelled: DataFrame, per_language: int = SAMPLE_PER_L
         F.sequence(F.lit(0), F.lit(WINDOWS_PER_TEXT - 1)),
         lambda k: F.substring(F.encode("text", "UTF-8"), (1 + k * F.greatest(size - WINDOW, F.lit(0)) / (WINDOWS_PER_TEXT - 1)).cast("int"), F.lit(WINDOW)),
     )
+    usable = labelled.filter("lang is not null and text rlike '\\\\p{L}'")
+    # one row per language that the network tells apart, so small enough for every task
+    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("rows") < F.lit(DRAWN * per_language << 20)
     sample = (
-        labelled.filter("lang is not null and text rlike '\\\\p{L}'")
+        usable.join(F.broadcast(counts), "lang")
+        .filter(share)
         .select("doc_id", "lang", F.array_distinct(places).alias("windows"))
         .withColumn("place", F.row_number().over(by_hash))
         .filter(F.col("place") <= per_language)

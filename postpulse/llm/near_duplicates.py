@@ -11,11 +11,12 @@ inside each class are compared to count the links of every document.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
@@ -245,13 +246,25 @@ def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float)
         .filter(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1)
     )
     shared = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-    # From the first shingle in common on, what is left of both must suffice for the similarity.
+    # From the first shingle in common on, what is left of both must suffice for the similarity. So a set can meet
+    # others up to a certain size only. It is filed under the band of its own size if it can meet one as large as
+    # itself, and it looks for such sets in all bands up to its size that it can meet.
     left = F.col("size") - F.col("rank") + 1
+    share = similarity / (1 + similarity)
     rare = materialize(rare.join(shared.select("shingle"), "shingle").select("shingle", "node", "class", "size", left.alias("left")), "rare-shingles")
-    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "class", "size", "left")))
-    needed = similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-9
-    possible = (F.col("class") < F.col("other_class")) & (F.least("left", "other_left") >= needed)
-    return rare.join(other, (rare["shingle"] == other["shingle"]) & possible).select("node", F.col("other_node").alias("other"))
+    largest = F.least("size", F.floor(F.col("left") / share - F.col("size") + 1e-6))
+    smallest = F.ceil(F.col("size") * similarity - 1e-6)
+    looking = rare.filter(largest >= smallest).withColumn("band", F.explode(F.sequence(_size_band(smallest), _size_band(largest))))
+    filed = rare.filter(F.col("left") >= 2 * share * F.col("size") - 1e-6).withColumn("band", _size_band(F.col("size")))
+    other = filed.select("shingle", "band", *(F.col(c).alias(f"other_{c}") for c in ("node", "class", "size", "left")))
+    needed = share * (F.col("size") + F.col("other_size")) - 1e-6
+    possible = (F.col("class") != F.col("other_class")) & (F.col("other_size") <= F.col("size")) & (F.least("left", "other_left") >= needed)
+    return looking.join(other, ["shingle", "band"]).filter(possible).select("node", F.col("other_node").alias("other"))
+
+
+def _size_band(size: Column) -> Column:
+    """Sizes that differ by less than a twentieth or so share a band."""
+    return F.floor(F.log(size.cast("double")) / math.log(1.05)).cast("int")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

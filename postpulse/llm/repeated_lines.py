@@ -19,38 +19,40 @@ from pyspark.sql.window import Window
 
 from postpulse.plans.workspace import materialize
 
-#: Shorter lines, such as list marks and single words, repeat by chance and always stay.
+#: Shorter lines, such as list marks and single words, repeat by chance and stay unless the caller says otherwise.
 EXACT_CHARS = 10
 #: Shorter lines go only if they repeat exactly: one edit can make another statement of them.
 MIN_CHARS = 30
 BLOCK = 32
-#: Lines of a join side that is sent to every task; a larger one is shuffled.
-BROADCAST_LINES = 1_000_000
+#: A key with more than this share of all rows is hot. There are fewer than 1000 such keys, which every task gets.
+HOT_SHARE = 0.001
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, exact_chars: int = EXACT_CHARS, near_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with repeated lines taken out of ``text``.
 
-    A line of at least ``EXACT_CHARS`` characters goes if an equal line stands earlier: in
+    A line of at least ``exact_chars`` (or ``near_chars``, if that is less) characters goes if an equal line stands earlier: in
     a document with a smaller doc_id, or further up in the same one. Of two lines of at
-    least ``MIN_CHARS`` characters the later one also goes if they are within a single edit
-    (a character put in, left out or replaced). Lines end with a newline; the others stay
+    least ``near_chars`` characters the later one also goes if they are within a single edit
+    (a character put in, left out or replaced). With both bounds 0 every line takes part,
+    blank ones too. Lines end with a newline; the others stay
     as they are, in their order. A text whose lines all go becomes empty, and
     null stays null. Rows with a null doc_id come first; rows with the same doc_id and
     text are one document and are treated alike. An empty table stays empty.
     """
-    return mark_repeated_lines(docs).select("row.*")
+    return mark_repeated_lines(docs, exact_chars, near_chars).select("row.*")
 
 
-def mark_repeated_lines(docs: DataFrame) -> DataFrame:
+def mark_repeated_lines(docs: DataFrame, exact_chars: int = EXACT_CHARS, near_chars: int = MIN_CHARS) -> DataFrame:
     """Each row of ``docs`` as the struct ``row`` with its new text, and the number of lines it lost, ``n_removed``."""
-    occurrences = materialize(_lines(docs).drop("line"), "lines")
-    near = materialize(_near_earlier(docs, occurrences), "near-lines")
+    lines = _lines(docs, min(exact_chars, near_chars), near_chars)
+    occurrences = materialize(lines.drop("line"), "lines")
+    near = materialize(_near_earlier(lines.filter(F.length("line") >= near_chars), occurrences), "near-lines")
 
     lines = occurrences.groupBy("hash", "head").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
     lines = lines.join(near.withColumn("near", F.lit(True)), ["hash", "head"], "left").filter("copies > 1 or near")
     removed = (
-        occurrences.join(lines, ["hash", "head"])
+        _join_hot_apart(occurrences, lines, ["hash", "head"], "inner")
         .filter(F.col("near").isNotNull() | (F.col("place") != F.col("first")))
         .groupBy("place.doc_id", "place.text_hash")
         .agg(F.collect_set("place.line").alias("removed"))
@@ -62,47 +64,61 @@ def mark_repeated_lines(docs: DataFrame) -> DataFrame:
     return joined.select(F.col("row").withField("text", text).alias("row"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _join_hot_apart(rows: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
+    """``rows`` joined with ``keys``, which has each key once and its number of rows as ``copies``.
+
+    The rows of hot keys stay where they are, so that no task gets all rows of one key.
+    """
+    hot = F.col("copies") > F.lit(HOT_SHARE * rows.count())
+    few, others = keys.filter(hot), keys.filter(~hot)
+    return rows.join(F.broadcast(few), on, how).union(rows.join(F.broadcast(few), on, "left_anti").join(others, on, how))
+
+
+def _lines(docs: DataFrame, least: int, near_chars: int) -> DataFrame:
     """The lines that take part: ``place``, the line itself, and hashes of it and of its ends.
 
-    ``hash`` and ``head`` together tell lines apart. The compared ends have 15, 30, 60 ...
-    characters, at most half the line; a line at the lower bound of such a class also gives
-    the ends of the class below, for partners that are one character shorter. Lines that
-    only count when they repeat exactly have no ends.
+    ``hash`` and ``head`` together tell lines apart. The compared ends have half of
+    ``near_chars`` characters, twice, four times as many ..., at most half the line; a line at
+    the lower bound of such a class also gives the ends of the class below, for partners that
+    are one character shorter. Lines that only count when they repeat exactly have no ends.
     """
     place = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), F.col("number").alias("line"))
     lines = docs.select("doc_id", "text", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.withColumn("n", F.length("line")).filter(F.col("n") >= EXACT_CHARS)
-    size = F.lit(MIN_CHARS // 2) * F.pow(F.lit(2), F.floor(F.log2(F.col("n") / MIN_CHARS) + 1e-9)).cast("int")
+    n, smallest = F.col("n"), max(1, near_chars // 2)
+    lines = lines.withColumn("n", F.length("line")).filter(n >= least)
+    doubled = F.lit(smallest) * F.pow(F.lit(2), F.floor(F.log2(n / (2 * smallest)) + 1e-9)).cast("int")
+    # lines of less than two characters have empty ends
+    size = F.when(n >= 2 * smallest, doubled).otherwise(0 if near_chars < 2 else smallest)
 
     def ends(size: Column) -> list[Column]:
         return [F.xxhash64(size, F.substring("line", F.lit(1), size)), F.xxhash64(-size, F.substring("line", -size, size))]
 
-    lines = lines.withColumn("size", F.greatest(size.cast("int"), F.lit(MIN_CHARS // 2)))
+    lines = lines.withColumn("size", size.cast("int"))
     size = F.col("size")
     own, below = F.array(*ends(size)), F.array(*ends((size / 2).cast("int")))
-    both = (F.col("n") == 2 * size) & (size > MIN_CHARS // 2)
+    both = (n == 2 * size) & (size > (0 if near_chars < 2 else smallest))
     return lines.select(
         place.alias("place"),
         "line",
         F.xxhash64("line").alias("hash"),
-        F.xxhash64("n", F.substring("line", F.lit(2), size)).alias("head"),
-        F.when(F.col("n") < MIN_CHARS, F.array().cast("array<bigint>")).when(both, F.concat(own, below)).otherwise(own).alias("ends"),
+        F.xxhash64("n", F.substring("line", F.lit(2), F.greatest(size, F.lit(15)))).alias("head"),
+        F.when(n < near_chars, F.array().cast("array<bigint>")).when(both, F.concat(own, below)).otherwise(own).alias("ends"),
     )
 
 
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key another line has too."""
-    shared = rows.groupBy(key).agg(F.min("hash").alias("low"), F.max("hash").alias("high")).filter("low < high").select(key)
-    return rows.join(shared, key, "left_semi")
+    keys = rows.groupBy(key).agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.count(F.lit(1)).alias("copies"))
+    return _join_hot_apart(rows, keys.filter("low < high").select(key, "copies"), [key], "left_semi")
 
 
-def _near_earlier(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Lines (hash, head) that have another line within one edit standing earlier."""
-    ends = occurrences.select("hash", "head", F.explode("ends").alias("end"))
-    candidates = materialize(_sharing(ends, "end").select("hash", "head").distinct(), "line-candidates")
-    few = candidates.count() <= BROADCAST_LINES
-    texts = _lines(docs).filter(F.length("line") >= MIN_CHARS).join(F.broadcast(candidates) if few else candidates, ["hash", "head"], "left_semi")
+def _near_earlier(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Those of the lines (hash, head) that have another line within one edit standing earlier."""
+    ends = occurrences.select("hash", "head", "place", F.explode("ends").alias("end"))
+    # each candidate is read where it stands first, so a common line is one row here
+    candidates = _sharing(ends, "end").groupBy("hash", "head").agg(F.min("place").alias("place"))
+    candidates = materialize(candidates.select(F.xxhash64("hash", "place").alias("first_place")), "line-candidates")
+    texts = lines.withColumn("first_place", F.xxhash64("hash", "place")).join(candidates, "first_place", "left_semi")
     lines = texts.groupBy("hash", "head").agg(F.min(F.struct("place", "line")).alias("first")).select("hash", "head", "first.*")
 
     # A block is compared as it stands, and as the block of a line that has one more character in it.

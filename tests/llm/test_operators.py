@@ -178,6 +178,18 @@ def test_every_link_of_a_large_class_counts(spark, monkeypatch, block_bytes):
     assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in found) == sorted((k, 31 if k == 31 else 0, 0 if k == 31 else 29) for k, _ in rows)
 
 
+def test_documents_that_could_be_similar_enough_meet_on_rare_shingles(spark):
+    rng = np.random.default_rng(12)
+    common = rng.choice(10**6, 120, replace=False)
+    sets = [np.unique(np.concatenate([common[rng.random(120) < 0.96][: rng.integers(80, 121)], rng.integers(10**6, 10**9, rng.integers(0, 25))])) for _ in range(90)]
+    rows = [(k, np.sort(x).astype("<i8").tobytes()) for k, x in enumerate(sets)]
+    nodes = spark.range(len(sets)).selectExpr("id as node", "id as class")
+    met = near_duplicates._sharing_rare_shingles(nodes, spark.createDataFrame(rows, "node long, shingles binary"), 0.8).collect()
+    pairs = {(min(p), max(p)) for p in met}
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))}
+    assert len(similar) > 100 and similar <= pairs
+
+
 def test_connected_components(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 55), (7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -191,21 +203,24 @@ def within_one_edit(a: str, b: str) -> bool:
     return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
 
-def test_repeated_lines(spark, empty):
+@pytest.mark.parametrize(("exact_chars", "near_chars"), [(EXACT_CHARS, MIN_CHARS), (0, 0), (3, 7)])
+def test_repeated_lines(spark, empty, exact_chars, near_chars):
     base = [prose(n, n) for n in (2, 4, 6, 8, 15, 40)] + ["x" * 30, "y" * 60, "z" * 64]
     lines = [
         change for line in base for at in (0, 14, 15, len(line) // 2, len(line) - 1)
         for change in (line, line[:at] + line[at + 1 :], line[:at] + "#" + line[at:], line[:at] + "#" + line[at + 1 :], line[:at] + "##" + line[at:])
     ]
+    lines += ["", "a", "b", "ab", "abc", "bc", "", "xyz", "wxyz", "abcdefg", "abcdefgh", "abcdef"]
     random.Random(1).shuffle(lines)
     texts = ["\n".join(lines[k : k + 7]) for k in range(0, len(lines), 7)] + [None, "", "short\nshort"]
-    found = by_id(mark_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("row.*", "n_removed"))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(mark_repeated_lines(rows, exact_chars, near_chars).select("row.*", "n_removed"))
     earlier: list[str] = []
     for k, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            near = len(line) >= MIN_CHARS and any(len(other) >= MIN_CHARS and within_one_edit(line, other) for other in earlier)
-            if not near and (len(line) < EXACT_CHARS or line not in earlier):
+            near = len(line) >= near_chars and any(len(other) >= near_chars and within_one_edit(line, other) for other in earlier)
+            if not near and (len(line) < exact_chars or line not in earlier):
                 kept.append(line)
             earlier.append(line)
         assert found[k]["text"] == (None if text is None else "\n".join(kept))
