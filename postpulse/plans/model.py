@@ -127,7 +127,7 @@ def train_and_store(
     prediction), from it ``out/predictions`` (tweet_id, sentiment, prediction,
     label), and ``out/metrics`` (held-out accuracy and weighted F1).
     """
-    sample = rows if fraction >= 1.0 else ops.sample_posts(rows, fraction, seed, keys)
+    sample = materialize(rows if fraction >= 1.0 else ops.sample_posts(rows, fraction, seed, keys), "labelled_posts")
     train, test = ops.split_train_test(sample, (0.8, 0.2), seed, keys)
     model = ops.fit_classifier(train, idf=idf)
     ops.save_model(model, f"{out}/model")
