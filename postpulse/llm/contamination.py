@@ -6,14 +6,15 @@ that stands in a document fills most of one window, so they share a MinHash valu
 with near certainty, however long the document is. Every candidate is then checked
 exactly: the share of the item's shingles that the whole document holds.
 
-The items are the small side. They are taken in blocks of bounded size, each of which
-is sent to the tasks that read the documents; the documents are never shuffled.
+The items are the small side. Tasks index them in blocks of bounded size and store these.
+One block at a time is then sent to the tasks that read the documents; the documents are
+never shuffled.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.shingles import shingle_hashes, shingle_sets, word_hashes
+from postpulse.plans.workspace import materialize
 
 #: Share of an item's shingles that a document must hold.
 CONTAINMENT = 0.8
@@ -29,8 +31,8 @@ CONTAINMENT = 0.8
 HASHES = 24
 #: Windows are made of so many blocks, of a quarter of the largest item of their class each.
 _WINDOW_BLOCKS = 5
-#: Items that are searched for at once.
-BLOCK_ITEMS = 20_000
+#: Bytes of text in the items that are searched for at once; a longer item is a block of its own.
+BLOCK_BYTES = 16 << 20
 FOUND = "array<struct<item_id: bigint, containment: double>>"
 
 _rng = np.random.default_rng(77)
@@ -100,22 +102,43 @@ class ItemIndex:
         return np.unique(np.concatenate(found), axis=0)
 
 
-def contained_items(items: DataFrame, containment: float = CONTAINMENT) -> Callable[[Column], Column]:
-    """A function from a text column to the items of ``items`` (item_id, text) that each text holds.
+def item_searches(items: DataFrame, containment: float = CONTAINMENT) -> Iterator[Callable[[Column], Column]]:
+    """For each block of ``items`` (item_id, text) a function from a text column to the items that each text holds.
 
     The column it gives is an array of item_id and containment, the share of the item's
     five-word shingles found in the text, where that is at least ``containment``. Case and
     punctuation don't count. An item of fewer than five words matches only a text of the
-    same words; null and empty texts match nothing.
+    same words; null and empty texts match nothing. Without items there is no function.
+
+    Use each function, and store what it gives, before taking the next one: its index
+    leaves the tasks then.
     """
-    rows = items.select("item_id", "text").filter("text is not null").orderBy("item_id", "text").toLocalIterator()
-    searches = []
-    while block := list(islice(rows, BLOCK_ITEMS)):
-        index = ItemIndex([r["item_id"] for r in block], [r["text"] for r in block])
-        searches.append(_search(items.sparkSession.sparkContext.broadcast(index), containment))
-    if not searches:
-        return lambda text: F.array().cast(FOUND)
-    return lambda text: F.concat(*(search(text) for search in searches))
+    spark = items.sparkSession
+    usable = items.select("item_id", "text").filter("text is not null")
+    size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spread = usable.repartition(1 + size // BLOCK_BYTES)
+    blocks = materialize(spread.mapInArrow(_index_blocks, "index binary"), "item-blocks")
+    for row in blocks.toLocalIterator():
+        index = spark.sparkContext.broadcast(pickle.loads(row["index"]))
+        yield _search(index, containment)
+        index.unpersist()
+
+
+def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(ids: list[int], texts: list[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(ItemIndex(ids, texts))], pa.binary())], names=["index"])
+
+    ids, texts, held = [], [], 0
+    for batch in batches:
+        for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
+            if ids and held + len(text) > BLOCK_BYTES:
+                yield index(ids, texts)
+                ids, texts, held = [], [], 0
+            ids.append(item)
+            texts.append(text)
+            held += len(text)
+    if ids:
+        yield index(ids, texts)
 
 
 def _search(index: Broadcast, containment: float) -> Callable[[Column], Column]:
@@ -132,10 +155,19 @@ def _search(index: Broadcast, containment: float) -> Callable[[Column], Column]:
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """Every document of ``docs`` (doc_id, text) that holds an item, as ``contained_items`` tells it.
+    """Every document of ``docs`` (doc_id, text) that holds an item, as ``item_searches`` tells it.
 
     Returns doc_id, item_id and containment. Repeated rows are reported each; an empty
     table on either side gives no rows.
     """
-    found = docs.select("doc_id", contained_items(items, containment)(F.col("text")).alias("found"))
-    return found.select("doc_id", F.inline("found"))
+    found = docs.select("doc_id", F.inline(F.array().cast(FOUND))).limit(0)
+    for search in item_searches(items, containment):
+        found = found.union(materialize(docs.select("doc_id", search(F.col("text")).alias("found")).select("doc_id", F.inline("found")), "contained-items"))
+    return found
+
+
+def without_contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """The rows of ``docs`` (text and any other columns) whose text holds none of the items."""
+    for search in item_searches(items, containment):
+        docs = materialize(docs.filter(F.size(search(F.col("text"))) == 0), "uncontaminated")
+    return docs

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from postpulse.llm import near_duplicates
+from postpulse.llm import contamination, near_duplicates
 from postpulse.llm.article_text import article_text, extract_article_text
 from postpulse.llm.bpe import Encoder, tokenizer_definition
 from postpulse.llm.components import connected_components
@@ -234,7 +234,9 @@ def test_short_notices_are_repeated_lines(spark):
     assert [found[k]["text"] for k in (1, 2, 3)] == [rows[0][1], f"{prose(9, 2)}\nNo.", rows[2][1]]
 
 
-def test_contamination(spark, docs, empty):
+@pytest.mark.parametrize("block_bytes", [contamination.BLOCK_BYTES, 60])
+def test_contamination(spark, docs, empty, monkeypatch, block_bytes):
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
     items = [(0, prose(12, 3)), (1, prose(14, 99)), (2, None), (3, ""), (4, "one two"), (5, ", ".join(prose(6000, 1).split()[3000:3060]))]
     items = spark.createDataFrame(items, "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in find_contamination(docs, items).collect()}
