@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.contamination import contained_items
+from postpulse.llm.contamination import without_contained_items
 from postpulse.llm.language import UNKNOWN, language_of, train_language_network
 from postpulse.llm.near_duplicates import near_duplicate_classes
 from postpulse.llm.packing import pack_documents
@@ -43,7 +43,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return docs.filter(F.size(contained_items(table(spark, sf_dir, "benchmark"))(F.col("text"))) == 0)
+    return without_contained_items(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
