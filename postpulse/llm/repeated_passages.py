@@ -37,11 +37,11 @@ ANCHOR = 20
 LONGEST_SEGMENT = PASSAGE - ANCHOR + 1
 #: Bytes of text per group of segments or documents, which bounds what a task holds at once.
 GROUP_BYTES = 8 << 20
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 4_000_000
 #: Segments whose suffixes are sorted at once; one smallest hash is never divided.
 SORTED_SEGMENTS = 20_000
 #: Bits of the table that tells which smallest hashes need their suffixes sorted; a wrong hit costs time only.
-FILTER_BITS = 26
+FILTER_BITS = 28
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 _SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("count", "<u4"), ("doc", "<i8"), ("row", "<i8"), ("start", "<i8")])
@@ -50,8 +50,8 @@ _PACKED = "part int, kind int, data binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """The fields of an array one after the other: runs of equal numbers then compress well."""
-    return b"".join(np.ascontiguousarray(values[name]).tobytes() for name in values.dtype.names)
+    """The fields of an array one after the other, each by its first bytes, second bytes and so on: these compress well."""
+    return b"".join(np.ascontiguousarray(values[name]).view(np.uint8).reshape(len(values), -1).T.tobytes() for name in values.dtype.names)
 
 
 def _unpack(data: Iterable[bytes], kind: np.dtype) -> np.ndarray:
@@ -61,7 +61,8 @@ def _unpack(data: Iterable[bytes], kind: np.dtype) -> np.ndarray:
         at = 0
         for name in kind.names:
             size = len(out) * kind[name].itemsize
-            out[name] = np.frombuffer(own[at : at + size], kind[name])
+            planes = np.frombuffer(own[at : at + size], np.uint8).reshape(kind[name].itemsize, len(out))
+            out[name] = np.ascontiguousarray(planes.T).view(kind[name]).ravel()
             at += size
         parts.append(out)
     return np.concatenate(parts) if parts else np.zeros(0, kind)
@@ -244,8 +245,13 @@ def joined(spans: np.ndarray) -> np.ndarray:
     return out
 
 
+def filter_places(anchors: np.ndarray) -> np.ndarray:
+    """The bit of each anchor in the table: from its low bits, as the high ones of a smallest hash are mostly zero."""
+    return anchors & np.uint64((1 << FILTER_BITS) - 1)
+
+
 def _is_set(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    bit = anchors >> np.uint64(64 - FILTER_BITS)
+    bit = filter_places(anchors)
     return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -253,11 +259,12 @@ def _anchor_filter(anchors: DataFrame) -> np.ndarray:
     """A table of fixed size with a bit set for each of the anchors, put together from a few partial tables."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << FILTER_BITS, bool)
+        table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
         for batch in batches:
             for own in batch.column("data").to_pylist():
-                bits[np.frombuffer(own, "<u8") >> np.uint64(64 - FILTER_BITS)] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], names=["bits"])
+                bit = filter_places(np.frombuffer(own, "<u8"))
+                np.bitwise_or.at(table, bit >> np.uint64(3), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
+        yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], names=["bits"])
 
     table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for row in anchors.select("data").coalesce(4).mapInArrow(fill, "bits binary").toLocalIterator():
@@ -265,6 +272,15 @@ def _anchor_filter(anchors: DataFrame) -> np.ndarray:
     return table
 
 
+def _repeats(values: np.ndarray) -> np.ndarray:
+    """Which of the values occur more than once."""
+    order = np.argsort(values)
+    same = values[order[1:]] == values[order[:-1]]
+    out = np.zeros(len(values), bool)
+    out[order[1:][same]] = out[order[:-1][same]] = True
+    return out
+
+
 def common_passages(data: list[bytes]) -> Iterator[np.ndarray]:
     """Spans of the passages that segments have in common with segments of smaller documents."""
     segments, texts = [], []
@@ -284,12 +300,18 @@ def common_passages(data: list[bytes]) -> Iterator[np.ndarray]:
         end = ends[min(np.searchsorted(ends, begin + SORTED_SEGMENTS), len(ends) - 1)]
         own = order[begin:end]
         begin = end
-        # bring the segments of this run together, then sort the start of every passage in them
+        # bring the segments of this run together, then sort the start of every passage that may have a copy
         places = np.repeat(at[own] - np.cumsum(sizes[own]) + sizes[own], sizes[own]) + np.arange(sizes[own].sum())
         count = segments["count"][own].astype(np.int64)
         inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         segment = np.repeat(np.arange(len(own)), count)
-        by_content, group = sort_suffixes(text[places], inside + (np.cumsum(sizes[own]) - sizes[own])[segment], PASSAGE)
+        joined_text, starts = text[places], inside + (np.cumsum(sizes[own]) - sizes[own])[segment]
+        # equal passages have equal hashes, so one whose hash stands alone has no copy here
+        shared = np.flatnonzero(_repeats(PrefixHashes(joined_text).of(starts, PASSAGE)))
+        if not len(shared):
+            continue
+        by_content, group = sort_suffixes(joined_text, starts[shared], PASSAGE)
+        by_content = shared[by_content]
         doc = segments["doc"][own][segment[by_content]]
         smallest = np.minimum.reduceat(doc, np.flatnonzero(np.diff(group, prepend=-1)))
         found = by_content[doc > smallest[group]]

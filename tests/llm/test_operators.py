@@ -22,7 +22,7 @@ from postpulse.llm.near_duplicates import near_duplicate_classes
 from postpulse.llm.packing import best_fit, pack_documents
 from postpulse.llm.quality import score_quality, train_quality_model
 from postpulse.llm.repeated_lines import EXACT_CHARS, MIN_CHARS, mark_repeated_lines, without_repeated_lines
-from postpulse.llm.repeated_passages import remove_repeated_passages, segments_of, settle_copies
+from postpulse.llm.repeated_passages import filter_places, remove_repeated_passages, segments_of, settle_copies
 from postpulse.llm.shingles import mix
 from postpulse.llm.suffixes import PrefixHashes, sort_suffixes
 from postpulse.llm.token_table import read_token_table, with_checksum, write_token_table
@@ -131,6 +131,12 @@ def test_repeated_passages(docs, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_smallest_hashes_spread_over_the_filter():
+    text = np.random.default_rng(5).bytes(2_000_000)
+    anchors = np.unique(segments_of([text], np.array([1]), np.array([1]))[0]["anchor"])
+    assert len(np.unique(filter_places(anchors))) > 0.999 * len(anchors) > 100_000
+
+
 def test_different_segments_around_one_common_string_are_no_copies():
     letters = np.random.default_rng(3).integers(97, 123, (300_000, 80), dtype=np.uint8)
     # the common string has the smallest hash, so that it holds together a segment of every text
