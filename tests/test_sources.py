@@ -76,6 +76,13 @@ def test_reader_keeps_records_whole(spark, archive_root):
     assert b[0]["text"] == "word"
 
 
+def test_reader_returns_the_named_fields_only(spark, archive_root):
+    key = ("source_file", "line_no")
+    some = read_raw_posts(spark, archive_root, fields=("tweetid", "language")).orderBy(*key)
+    assert some.columns == [*key, "tweetid", "language"]
+    assert some.collect() == read_raw_posts(spark, archive_root).select(*some.columns).orderBy(*key).collect()
+
+
 def test_ingest_from_archives(spark, archive_root):
     posts = ingest.clean_posts(read_raw_posts(spark, archive_root, with_line_numbers=False))
     got = sorted((r["tweet_id"], r["text_clean"], r["retweet_count"]) for r in posts.collect())
