@@ -110,3 +110,10 @@ def test_idf_weighted_model_beats_majority(spark, rows):
     preds = ops.predict(model, test, (*RECORD_KEY, "tweet_id", "sentiment"))
     summary = M.holdout_summary(preds).collect()[0]
     assert summary["accuracy"] > summary["majority_share"]
+
+
+def test_posts_of_a_fit_are_dealt_out_by_number(spark):
+    rows = spark.range(1000).select("id", F.lit("the same short text").alias("text_clean")).coalesce(1)
+    stored = plans.store_for_training(rows, ("id",), posts_per_task=50)
+    sizes = stored.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 1000 and sizes.max() < 150
