@@ -75,8 +75,13 @@ WHERE doc_freq >= 5 ORDER BY total DESC, term LIMIT 1000
 """
 
 
+def _stored_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned texts with their record identity, stored so that the passes over them clean no text again."""
+    return materialize(training_rows(spark, root).select(*RECORD_KEY, "text_clean"), "clean-texts")
+
+
 def vectorize(spark: SparkSession, root: str) -> DataFrame:
-    counts = ops.term_counts(training_rows(spark, root), RECORD_KEY)
+    counts = ops.term_counts(_stored_texts(spark, root), RECORD_KEY)
     return ops.vectorize(counts, ops.build_vocabulary(counts), RECORD_KEY)
 
 
@@ -89,7 +94,7 @@ GROUP BY t.source_file, t.line_no, v.index
 
 def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF weights of every post's vocabulary terms."""
-    rows = training_rows(spark, root)
+    rows = _stored_texts(spark, root)
     counts = ops.term_counts(rows, RECORD_KEY)
     return ops.tfidf(counts, ops.build_vocabulary(counts), rows.count(), RECORD_KEY)
 

@@ -117,3 +117,16 @@ def test_posts_of_a_fit_are_dealt_out_by_number(spark):
     stored = plans.store_for_training(rows, ("id",), posts_per_task=50)
     sizes = stored.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert sizes.sum() == 1000 and sizes.max() < 150
+
+
+def test_term_weights_clean_each_text_once(spark, monkeypatch):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def clean(line_no):
+        cleaned.add(1)
+        return "peace now"
+
+    rows = spark.range(20).select(F.lit("a").alias("source_file"), F.col("id").alias("line_no"), F.udf(clean)("id").alias("text_clean"))
+    monkeypatch.setattr(plans, "training_rows", lambda *_: rows)
+    assert plans.tfidf_features(spark, "").count() == 40
+    assert cleaned.value == 20
