@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,27 @@ CLEAN_CASES = [
 ]
 
 
+def test_runs_outside_the_kept_scripts(spark):
+    """Every character is kept or replaced as by the single steps, and in much less time than by a negated class."""
+    units = F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32")
+    every = spark.range(1, 0x110000).filter("id not between 55296 and 57343").select(F.concat(F.lit("x"), units, F.lit("y")).alias("v"))
+    run = F.regexp_replace("v", T.NOT_KEPT_RUN, " ")
+    assert every.count() == 0x110000 - 1 - 2048
+    assert every.filter(run != T.collapse_whitespace(T.keep_scripts("v"))).count() == 0
+
+    texts = spark.range(40_000).select(F.concat(F.repeat(F.lit("some words, слова "), 8), F.col("id").cast("string")).alias("v"))
+
+    def seconds(pattern):
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            texts.select(F.regexp_replace("v", pattern, " ")).write.format("noop").mode("overwrite").save()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(T.NOT_KEPT_RUN) < 0.7 * seconds(r"[^a-zA-Z0-9\x{0400}-\x{04FF}\x{00C0}-\x{024F}]+")
+
+
 def test_clean_text_examples(spark):
     got = _apply(spark, T.clean_text, [c[0] for c in CLEAN_CASES])
     assert got == [c[1] for c in CLEAN_CASES]
