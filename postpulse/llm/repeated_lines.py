@@ -26,6 +26,8 @@ MIN_CHARS = 30
 BLOCK = 32
 #: A key with more than this share of all rows is hot. There are fewer than 1000 such keys, which every task gets.
 HOT_SHARE = 0.001
+#: Rows of 64 bits in the table that tells tasks which lines are candidates: 67 million bits, however many candidates there are.
+FILTER_ROWS = 1 << 20
 
 
 def without_repeated_lines(docs: DataFrame, exact_chars: int = EXACT_CHARS, near_chars: int = MIN_CHARS) -> DataFrame:
@@ -112,13 +114,25 @@ def _sharing(rows: DataFrame, key: str) -> DataFrame:
     return _join_hot_apart(rows, keys.filter("low < high").select(key, "copies"), [key], "left_semi")
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, a 64-bit hash, is among the ``wanted``, and a few others that share a bit with one.
+
+    Every task gets the table of bits, so that rows with long texts are sorted out before a join shuffles them.
+    """
+    part, bit = F.pmod(key, F.lit(FILTER_ROWS)), F.shiftrightunsigned(key, 58).cast("int")
+    bits = wanted.groupBy(part.alias("part")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return rows.withColumn("part", part).join(F.broadcast(bits), "part").filter(F.getbit("bits", bit) == 1).drop("part", "bits")
+
+
 def _near_earlier(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Those of the lines (hash, head) that have another line within one edit standing earlier."""
     ends = occurrences.select("hash", "head", "place", F.explode("ends").alias("end"))
     # each candidate is read where it stands first, so a common line is one row here
     candidates = _sharing(ends, "end").groupBy("hash", "head").agg(F.min("place").alias("place"))
     candidates = materialize(candidates.select(F.xxhash64("hash", "place").alias("first_place")), "line-candidates")
-    texts = lines.withColumn("first_place", F.xxhash64("hash", "place")).join(candidates, "first_place", "left_semi")
+    texts = likely_among(lines.withColumn("first_place", F.xxhash64("hash", "place")), candidates, "first_place")
+    # Spark would move a semi join below the filter; copies that an inner join makes end in the next step
+    texts = texts.join(candidates, "first_place")
     lines = texts.groupBy("hash", "head").agg(F.min(F.struct("place", "line")).alias("first")).select("hash", "head", "first.*")
 
     # A block is compared as it stands, and as the block of a line that has one more character in it.

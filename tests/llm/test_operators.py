@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postpulse.llm import contamination, near_duplicates
@@ -21,7 +22,7 @@ from postpulse.llm.language import UNKNOWN, predict_language, train_language_net
 from postpulse.llm.near_duplicates import near_duplicate_classes
 from postpulse.llm.packing import best_fit, pack_documents
 from postpulse.llm.quality import score_quality, train_quality_model
-from postpulse.llm.repeated_lines import EXACT_CHARS, MIN_CHARS, mark_repeated_lines, without_repeated_lines
+from postpulse.llm.repeated_lines import EXACT_CHARS, MIN_CHARS, likely_among, mark_repeated_lines, without_repeated_lines
 from postpulse.llm.repeated_passages import filter_places, remove_repeated_passages, segments_of, settle_copies
 from postpulse.llm.shingles import mix
 from postpulse.llm.suffixes import PrefixHashes, sort_suffixes
@@ -233,6 +234,16 @@ def test_repeated_lines(spark, empty, exact_chars, near_chars):
     assert without_repeated_lines(empty).columns == empty.columns and without_repeated_lines(empty).count() == 0
 
 
+def test_lines_are_sorted_out_before_the_join(spark):
+    rows = spark.range(100_000).select("id", F.xxhash64("id").alias("key"))
+    wanted = rows.filter("id % 50 = 0")
+    found = likely_among(rows, wanted.select("key").union(wanted.select("key")), "key")
+    assert found.columns == ["id", "key"]
+    ids = [r["id"] for r in found.collect()]
+    assert len(ids) == len(set(ids)) < 2100
+    assert set(range(0, 100_000, 50)) <= set(ids)
+
+
 def test_short_notices_are_repeated_lines(spark):
     notices = "All rights reserved.\nLicensed under CC BY-NC 4.0."
     rows = [(1, f"{prose(9, 1)}\n{notices}"), (2, f"{notices}\n{prose(9, 2)}\nNo."), (3, f"No.\nAll rights reserved!\n{prose(9, 3)}")]
