@@ -38,6 +38,8 @@ LONGEST_SEGMENT = PASSAGE - ANCHOR + 1
 #: Bytes of text per group of segments or documents, which bounds what a task holds at once.
 GROUP_BYTES = 8 << 20
 BATCH_BYTES = 4_000_000
+#: Bytes that are hashed at once: this takes about 75 times as much memory.
+HASHED_BYTES = 400_000
 #: Segments whose suffixes are sorted at once; one smallest hash is never divided.
 SORTED_SEGMENTS = 20_000
 #: Bits of the table that tells which smallest hashes need their suffixes sorted; a wrong hit costs time only.
@@ -88,12 +90,32 @@ def _spans(segments: np.ndarray) -> np.ndarray:
 
 
 def segments_of(texts: list[bytes], docs: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The segments of the texts, where each starts in the joined bytes, and these bytes."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    first, passages = np.cumsum(sizes) - sizes, np.maximum(sizes - PASSAGE + 1, 0)
-    if not passages.sum():
-        return np.zeros(0, _SEGMENT), np.zeros(0, np.int64), data
+    """The segments of the texts, where each starts in the joined bytes, and these bytes.
+
+    Long texts are hashed in pieces. A cut between two pieces ends a segment, but loses no passage.
+    """
+    first = np.cumsum([0, *map(len, texts)])
+    pieces = [(k, a, text[a : a + HASHED_BYTES + PASSAGE - 1]) for k, text in enumerate(texts) for a in range(0, len(text) - PASSAGE + 1, HASHED_BYTES)]
+    found, places = [np.zeros(0, _SEGMENT)], [np.zeros(0, np.int64)]
+    begin = held = 0
+    for end, (_, _, piece) in enumerate(pieces, 1):
+        held += len(piece)
+        if held >= HASHED_BYTES or end == len(pieces):
+            text, start = (np.array([p[k] for p in pieces[begin:end]], np.int64) for k in (0, 1))
+            segments, own = _segments_of_pieces([p[2] for p in pieces[begin:end]])
+            segments["start"] += start[own]
+            segments["doc"], segments["row"] = docs[text[own]], rows[text[own]]
+            found.append(segments)
+            places.append(first[text[own]] + segments["start"])
+            begin, held = end, 0
+    return np.concatenate(found), np.concatenate(places), np.frombuffer(b"".join(texts), np.uint8)
+
+
+def _segments_of_pieces(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The segments of pieces of at least one passage, without doc and row, and the piece of each."""
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    sizes = np.array([len(p) for p in pieces], np.int64)
+    first, passages = np.cumsum(sizes) - sizes, sizes - PASSAGE + 1
     hashes = PrefixHashes(data)
     smallest = mix(hashes.of(np.arange(len(data) - ANCHOR + 1), ANCHOR))
     width = 1
@@ -102,21 +124,20 @@ def segments_of(texts: list[bytes], docs: np.ndarray, rows: np.ndarray) -> tuple
         width *= 2
     if rest := LONGEST_SEGMENT - width:
         smallest = np.minimum(smallest[:-rest], smallest[rest:])
-    text = np.repeat(np.arange(len(texts)), passages)
-    inside = np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages)
-    at = inside + first[text]
+    piece = np.repeat(np.arange(len(pieces)), passages)
+    inside = np.arange(len(piece)) - np.repeat(np.cumsum(passages) - passages, passages)
+    at = inside + first[piece]
     anchor = smallest[at]
-    cut = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])]))
+    cut = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1])]))
     # the same string again and again gives long runs, which are divided
     runs = np.diff(cut, append=len(anchor))
-    pieces = -(-runs // LONGEST_SEGMENT)
-    cut = np.repeat(cut, pieces) + LONGEST_SEGMENT * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    parts = -(-runs // LONGEST_SEGMENT)
+    cut = np.repeat(cut, parts) + LONGEST_SEGMENT * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
     out = np.zeros(len(cut), _SEGMENT)
     out["count"] = np.diff(cut, append=len(anchor))
     out["anchor"], out["start"] = anchor[cut], inside[cut]
-    out["doc"], out["row"] = docs[text[cut]], rows[text[cut]]
     out["content"] = mix(hashes.of(at[cut], out["count"].astype(np.int64) + PASSAGE - 1))
-    return out, at[cut], data
+    return out, piece[cut]
 
 
 def settle_copies(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +225,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         texts.select(F.pmod("row", F.lit(parts)).cast("int"), nothing.cast("binary"), "doc_id", "row", "text")
     )
     return (
-        together.repartition(int(parts), "part")
+        together.repartitionById(int(parts), "part")
         .sortWithinPartitions("part", F.col("text").isNotNull())
         .select("part", "data", "doc_id", "row", "text")
         .mapInArrow(_clean, CLEANED)
@@ -212,7 +233,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def _by_part(rows: DataFrame, parts: int) -> DataFrame:
-    return rows.repartition(int(parts), "part").sortWithinPartitions("part")
+    """Every part in a partition of its own, so that no task holds several."""
+    return rows.repartitionById(int(parts), "part").sortWithinPartitions("part")
 
 
 def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[int, int, bytes]]]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -23,7 +24,7 @@ from postpulse.llm.near_duplicates import near_duplicate_classes
 from postpulse.llm.packing import best_fit, pack_documents
 from postpulse.llm.quality import score_quality, train_quality_model
 from postpulse.llm.repeated_lines import EXACT_CHARS, MIN_CHARS, likely_among, mark_repeated_lines, without_repeated_lines
-from postpulse.llm.repeated_passages import filter_places, remove_repeated_passages, segments_of, settle_copies
+from postpulse.llm.repeated_passages import HASHED_BYTES, filter_places, remove_repeated_passages, segments_of, settle_copies
 from postpulse.llm.shingles import mix
 from postpulse.llm.suffixes import PrefixHashes, sort_suffixes
 from postpulse.llm.token_table import read_token_table, with_checksum, write_token_table
@@ -132,6 +133,26 @@ def test_repeated_passages(docs, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_segments_are_found_in_little_memory():
+    text = np.random.default_rng(7).bytes(4_000_000)
+    one = np.array([1])
+    tracemalloc.start()
+    segments, at, _ = segments_of([text], one, one)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
+    # every passage is in one segment, also where the text is cut into pieces
+    assert np.array_equal(at, np.cumsum(segments["count"]) - segments["count"]) and segments["count"].sum() == len(text) - 49
+
+
+def test_passages_across_pieces_of_a_long_text(spark):
+    long, other = (np.random.default_rng(k).integers(97, 123, HASHED_BYTES + 5000, dtype=np.uint8).tobytes().decode() for k in (1, 2))
+    copied = long[HASHED_BYTES - 300 : HASHED_BYTES + 300]
+    rows = spark.createDataFrame([(1, long), (2, "0" + copied + "1"), (3, other[:HASHED_BYTES] + "2" + copied + "3")], "doc_id long, text string")
+    found = by_id(remove_repeated_passages(rows))
+    assert [(found[k]["n_removed"], found[k]["n_spans"]) for k in (1, 2, 3)] == [(0, 0), (600, 1), (600, 1)]
+
+
 def test_smallest_hashes_spread_over_the_filter():
     text = np.random.default_rng(5).bytes(2_000_000)
     anchors = np.unique(segments_of([text], np.array([1]), np.array([1]))[0]["anchor"])
