@@ -26,13 +26,13 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     Tokenizer,
     VectorAssembler,
-    Word2Vec,
 )
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postpulse.functions.text import WS
+from postpulse.operators.word_vectors import fit_word_vectors
 
 SAMPLE_SALT = "sample"
 SPLIT_SALT = "split"
@@ -280,7 +280,7 @@ def fit_both_classifiers(train: DataFrame) -> dict[str, PipelineModel]:
         train.unpersist()
 
 
-def fit_word_vector_classifier(posts: DataFrame, train: DataFrame, size: int = 64, min_count: int = 5, partitions: int = 8, seed: int = 42) -> PipelineModel:
+def fit_word_vector_classifier(posts: DataFrame, train: DataFrame, size: int = 64, min_count: int = 5, seed: int = 42) -> PipelineModel:
     """Word vectors learned from all ``posts``, without their labels, and a classifier on ``train``.
 
     A post's features are the mean of its words' vectors. The words' vectors are held by the
@@ -289,7 +289,7 @@ def fit_word_vector_classifier(posts: DataFrame, train: DataFrame, size: int = 6
     """
     tokens = Tokenizer(inputCol="text_clean", outputCol="tokens")
     said = tokens.transform(posts.select("text_clean"))
-    vectors = Word2Vec(inputCol="tokens", outputCol="features", vectorSize=size, minCount=min_count, numPartitions=partitions, maxIter=5, seed=seed).fit(said)
+    vectors = fit_word_vectors(said, size=size, min_count=min_count, seed=seed)
     features = [tokens, vectors, label_index(train)]
     prepared = prepare(features, train.select("text_clean", "sentiment")).select("label", "features").persist()
     try:

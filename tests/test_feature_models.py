@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import statistics
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators import model as ops
+from postpulse.operators.word_vectors import WordVectors, near_words
 from postpulse.plans import model
 from postpulse.plans.labels import labelled_records
 
@@ -39,6 +42,40 @@ def test_word_vector_model(spark, sf0001, split, tmp_path):
     assert {r["prediction"] for r in found.values()} <= {0.0, 1.0, 2.0}
 
 
+def test_word_vectors_read_the_posts_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    rows = [(("good day" if k % 2 else "bad night") + f" w{k % 7}", "positive" if k % 2 else "negative") for k in range(70)]
+    train = spark.createDataFrame(rows, "text_clean string, sentiment string")
+    fitted = ops.fit_word_vector_classifier(train.withColumn("text_clean", counted("text_clean")), train, size=8)
+    assert seen.value == len(rows)
+    assert fitted.transform(train).filter("label = prediction").count() == len(rows)
+
+
+def test_near_words(spark):
+    texts = [["a", "b", "a", "c"], [], ["b"], ["c", "d", "b", "b", "e", "a"], None]
+    want = Counter()
+    for text in texts:
+        for i, word in enumerate(text or []):
+            want[word, word] += 1
+            want.update((word, near) for near in (text[max(i - 2, 0) : i] + text[i + 1 : i + 3]) if near != word)
+    rows = near_words(spark.createDataFrame([(t,) for t in texts], "tokens array<string>"), window=2).collect()
+    assert {(r["word"], r["near"]): r["count"] for r in rows} == want and len(rows) == len(want)
+
+
+def test_stored_word_vectors_give_the_same_means(spark, tmp_path):
+    model = WordVectors(["a", "b"], np.array([[1, 2], [3, 5]], np.float32))._set(inputCol="tokens", outputCol="features")
+    model.write().overwrite().save(str(tmp_path))
+    texts = spark.createDataFrame([(0, ["a", "b", "b", "?"]), (1, []), (2, None), (3, ["a"])], "id int, tokens array<string>")
+    for own in (model, WordVectors.load(str(tmp_path))):
+        assert [r["features"].toArray().tolist() for r in own.transform(texts).orderBy("id").collect()] == [[1.75, 3.0], [0, 0], [0, 0], [1, 2]]
+
+
 def test_behaviour_model_scales_by_the_training_part(spark, sf0001, split, tmp_path):
     _, held_out = split
     found = _by_key(model.train_behaviour_model(spark, sf0001, str(tmp_path)).collect())
